@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsignal.operators import demand, tagging
 from jobsignal.operators import taxonomy as tax
+from jobsignal.operators.history import latest_versions
 from jobsignal.plans import inputs
 from jobsignal.sinks.documents import json_documents
 from jobsignal.sources import tables
@@ -96,8 +97,8 @@ def skill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category demand with each posting counted once, in its latest version."""
-    current = inputs.current_postings(spark, data_dir, columns=["description", "requirements"])
-    counts = demand.skill_counts(demand.explode_skills(_skills(spark, data_dir, current)))
+    current = latest_versions(_skills(spark, data_dir))
+    counts = demand.skill_counts(demand.explode_skills(current))
     labelled = demand.label_skills(counts, tables.skill_categories(spark, data_dir))
     return demand.category_counts(demand.categorised_only(labelled))
 
