@@ -46,6 +46,12 @@ def category_counts(categorised: DataFrame) -> DataFrame:
     return categorised.groupBy("category").agg(F.sum("postings").cast("bigint").alias("mentions"))
 
 
+def category_counts_from(tagged: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """category_counts over any table with a skills column."""
+    counts = skill_counts(explode_skills(tagged, keep=()))
+    return category_counts(categorised_only(label_skills(counts, taxonomy)))
+
+
 def skill_ranking(counts: DataFrame) -> DataFrame:
     """Skills ranked by postings descending, then skill; distinct ranks, no limit.
 

@@ -105,10 +105,3 @@ def current_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxonomy_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax.validate_taxonomy(tables.skill_categories(spark, data_dir), tables.vocab_terms(spark, data_dir))
-
-
-def category_counts_of(extracted: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """category_counts over any table with a skills column."""
-    counts = demand.skill_counts(demand.explode_skills(extracted, keep=()))
-    return demand.category_counts(demand.categorised_only(demand.label_skills(counts, taxonomy)))
-

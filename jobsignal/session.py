@@ -67,3 +67,10 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """
     base = f"{work_root(spark)}/jobsignal/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system it names."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
