@@ -7,11 +7,18 @@ pure-ASCII values, whose normal forms are themselves.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The pandas UDFs below are shipped to the Python workers by value, so the
+# executors need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
