@@ -41,6 +41,20 @@ SALARY_PATTERNS = (
 # Case-insensitive with Unicode case folding, so "TRIỆU" matches "triệu".
 REGEX_FLAGS = "(?iu)"
 
+# Lower-case literals at least one of which every match of a pattern holds.
+# A text without any of them cannot match, so the pattern is not run on it:
+# this keeps long runs of digits, spaces or hyphens from paying for the
+# backtracking of patterns that could never match there.
+PATTERN_LITERALS = {
+    1: ("lương",),
+    2: ("đồng",),
+    3: ("000",),
+    4: ("triệu", "m"),
+    5: ("$",),
+    6: ("usd", "$"),
+    7: (",000,000",),
+}
+
 # Spellings of "million" that the dong rule expands to six zeros.
 MILLION_WORDS = ("triệu", "Triệu", "TRIỆU", "m", "M")
 
@@ -64,10 +78,15 @@ def _trim_space(s: Column) -> Column:
 
 def mention_arrays(text: Column) -> list[tuple[int, Column]]:
     """(pattern number, array of its matches) for each salary pattern."""
-    return [
-        (num, F.regexp_extract_all(text, F.lit(REGEX_FLAGS + regex), F.lit(group)))
-        for num, group, regex in SALARY_PATTERNS
-    ]
+    lowered = F.lower(text)
+    out = []
+    for num, group, regex in SALARY_PATTERNS:
+        may_match = F.lit(False)
+        for literal in PATTERN_LITERALS[num]:
+            may_match = may_match | lowered.contains(literal)
+        matches = F.regexp_extract_all(text, F.lit(REGEX_FLAGS + regex), F.lit(group))
+        out.append((num, F.when(may_match, matches).otherwise(F.array().cast("array<string>"))))
+    return out
 
 
 def all_mentions(text: Column) -> Column:
@@ -122,6 +141,41 @@ def _range_start(part: Column) -> Column:
     return _digits_to_long(_trim_space(F.regexp_replace(part, r"[.,]", "")))
 
 
+def _split_mention(m: Column, settings: SalarySettings) -> Column:
+    """Stage 1: the dollar reading, and the parts of the dong reading."""
+    return F.struct(
+        dollars_to_millions(usd_amount(m), settings).alias("usd"),
+        F.split(F.btrim(_trim_space(m), F.lit("-")), "-", -1).alias("parts"),
+    )
+
+
+def _read_parts(s: Column) -> Column:
+    """Stage 2: each needed number read once."""
+    parts = s.getField("parts")
+    return F.struct(
+        s.getField("usd").alias("usd"),
+        (F.size(parts) == 1).alias("one_part"),
+        dong_millions(parts.getItem(0)).alias("point"),
+        _range_start(parts.getItem(0)).alias("start"),
+        dong_millions(F.get(parts, 1)).alias("end"),
+    )
+
+
+def _classify(r: Column) -> Column:
+    """Stage 3: kind and bounds from the readings."""
+    usd, one, point, start, end = (r.getField(f) for f in ("usd", "one_part", "point", "start", "end"))
+    is_range = ~one & start.isNotNull() & end.isNotNull()
+    kind = (
+        F.when(usd.isNotNull(), F.lit(KIND_USD))
+        .when(one & point.isNotNull(), F.lit(KIND_POINT))
+        .when(is_range, F.lit(KIND_RANGE))
+        .otherwise(F.lit(KIND_UNPARSED))
+    )
+    low = F.when(usd.isNotNull(), usd).when(one, point).when(is_range, start)
+    high = F.when(usd.isNotNull(), usd).when(one, point).when(is_range, end)
+    return F.struct(kind.alias("kind"), low.alias("low"), high.alias("high"))
+
+
 def interval(m: Column, settings: SalarySettings = DEFAULT_SALARY) -> Column:
     """struct<kind string, low bigint, high bigint> of one mention.
 
@@ -129,23 +183,14 @@ def interval(m: Column, settings: SalarySettings = DEFAULT_SALARY) -> Column:
     one part is a dong point, two or more a dong range from the first part (in
     millions) to the second (by the dong rule). A failed read is 'unparsed'.
     """
-    usd_millions = dollars_to_millions(usd_amount(m), settings)
-    parts = F.split(F.btrim(_trim_space(m), F.lit("-")), "-", -1)
-    point = dong_millions(parts.getItem(0))
-    low = _range_start(parts.getItem(0))
-    high = dong_millions(parts.getItem(1))
-    one_part = F.size(parts) == 1
-    kind = (
-        F.when(usd_millions.isNotNull(), F.lit(KIND_USD))
-        .when(one_part & point.isNotNull(), F.lit(KIND_POINT))
-        .when(~one_part & low.isNotNull() & high.isNotNull(), F.lit(KIND_RANGE))
-        .otherwise(F.lit(KIND_UNPARSED))
-    )
-    low_v = (F.when(usd_millions.isNotNull(), usd_millions)
-             .when(one_part, point).otherwise(F.when(high.isNotNull(), low)))
-    high_v = (F.when(usd_millions.isNotNull(), usd_millions)
-              .when(one_part, point).otherwise(F.when(low.isNotNull(), high)))
-    return F.struct(kind.alias("kind"), low_v.alias("low"), high_v.alias("high"))
+    return _classify(_read_parts(_split_mention(m, settings)))
+
+
+def intervals(mentions: Column, settings: SalarySettings = DEFAULT_SALARY) -> Column:
+    """interval() of every element of a mention array, one stage at a time so
+    that each reading is computed once per mention."""
+    staged = F.transform(mentions, lambda m: _split_mention(m, settings))
+    return F.transform(F.transform(staged, _read_parts), _classify)
 
 
 def point_bucket(amount: Column, settings: SalarySettings = DEFAULT_SALARY) -> Column:
@@ -184,6 +229,6 @@ def interval_buckets(iv: Column, settings: SalarySettings = DEFAULT_SALARY) -> C
 def salary_buckets(normalised_text: Column, settings: SalarySettings = DEFAULT_SALARY) -> Column:
     """Sorted distinct buckets of every mention in an NFKC text; [] for none or NULL."""
     text = F.coalesce(normalised_text, F.lit(""))
-    intervals = F.transform(all_mentions(text), lambda m: interval(m, settings))
-    buckets = F.flatten(F.transform(intervals, lambda iv: interval_buckets(iv, settings)))
+    ivs = intervals(all_mentions(text), settings)
+    buckets = F.flatten(F.transform(ivs, lambda iv: interval_buckets(iv, settings)))
     return F.array_sort(F.array_distinct(buckets)).cast("array<int>")

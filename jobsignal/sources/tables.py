@@ -36,12 +36,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A Parquet row group is the smallest unit a scan can split, so a landing
+    table written as a few large row groups would run its tagging on a few
+    cores. A landing folder of many files already yields enough tasks and is
+    left as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "postings")
+    return spread(read_table(spark, data_dir, "postings"))
 
 
 def crawl_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "crawl_files")
+    return spread(read_table(spark, data_dir, "crawl_files"))
 
 
 def vocab_terms(spark: SparkSession, data_dir: str) -> DataFrame:
