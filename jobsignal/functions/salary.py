@@ -186,6 +186,12 @@ def interval(m: Column, settings: SalarySettings = DEFAULT_SALARY) -> Column:
     return _classify(_read_parts(_split_mention(m, settings)))
 
 
+def interval_column(mention: Column, settings: SalarySettings = DEFAULT_SALARY) -> Column:
+    """interval() of a mention column through the staged array form, so the
+    mention tables and the per-posting buckets share one evaluation path."""
+    return intervals(F.array(mention), settings).getItem(0)
+
+
 def intervals(mentions: Column, settings: SalarySettings = DEFAULT_SALARY) -> Column:
     """interval() of every element of a mention array, one stage at a time so
     that each reading is computed once per mention."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsignal.operators import taxonomy as tax
+from jobsignal.operators.rows import explode_elements
 
 
 def approx_salary_quantiles(extracted: DataFrame, taxonomy: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -20,9 +21,11 @@ def approx_salary_quantiles(extracted: DataFrame, taxonomy: DataFrame, accuracy:
     the 1% rank error asked for; n is exact.
     """
     cmap = tax.category_map(taxonomy)
-    rows = (extracted.where(F.size("salary_buckets") > 0)
-            .select(F.explode(tax.categories_of(F.col("skills"), cmap)).alias("category"),
-                    F.array_min("salary_buckets").alias("_low")))
+    with_salary = F.size("salary_buckets") > 0
+    rows = explode_elements(
+        extracted.select(F.when(with_salary, tax.categories_of(F.col("skills"), cmap)).alias("_cats"),
+                         F.array_min("salary_buckets").alias("_low")),
+        "_cats", "category", keep=["_low"])
     return (rows.groupBy("category")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx("_low", [0.5, 0.9], accuracy).alias("_q"))
@@ -52,6 +55,6 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.1, seed: int = 20_260_10
 
 def scaled_bucket_counts(sampled_buckets: DataFrame, fraction: float = 0.1) -> DataFrame:
     """Bucket counts of a sample, scaled back to the full volume."""
-    return (sampled_buckets.select(F.explode("salary_buckets").alias("bucket"))
+    return (explode_elements(sampled_buckets, "salary_buckets", "bucket")
             .groupBy("bucket").agg((F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("estimate")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsignal.functions.text import company_key
+from jobsignal.operators.rows import explode_elements
 
 
 def with_company_key(df: DataFrame) -> DataFrame:
@@ -39,8 +40,7 @@ def company_skill_profile(current_skills: DataFrame, top: int = 3) -> DataFrame:
     postings.
     """
     counts = (
-        with_company_key(current_skills)
-        .select("company_key", F.explode("skills").alias("skill"))
+        explode_elements(with_company_key(current_skills), "skills", "skill", keep=["company_key"])
         .groupBy("company_key", "skill").agg(F.count(F.lit(1)).alias("postings"))
     )
     order = Window.partitionBy("company_key").orderBy(F.desc("postings"), F.asc("skill"))
@@ -68,7 +68,6 @@ def approx_distinct_companies_per_skill(skills: DataFrame, rsd: float = 0.01) ->
     exact in the sketch's sparse mode.
     """
     return (
-        with_company_key(skills)
-        .select("company_key", F.explode("skills").alias("skill"))
+        explode_elements(with_company_key(skills), "skills", "skill", keep=["company_key"])
         .groupBy("skill").agg(F.approx_count_distinct("company_key", rsd).cast("double").alias("companies"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobsignal.config import FAMILIES
 from jobsignal.operators import taxonomy as tax
+from jobsignal.operators.rows import explode_elements, inline_elements
 
 KEY = ("posting_id", "crawled_at")
 
@@ -24,8 +25,7 @@ def explode_skills(tagged: DataFrame, keep=KEY) -> DataFrame:
     ``explode_outer`` then a NULL filter keeps the tag array computed once;
     a plain ``explode`` lets Catalyst inline the tagger into the generator.
     """
-    return (tagged.select(*keep, F.explode_outer("skills").alias("skill"))
-            .where(F.col("skill").isNotNull()))
+    return explode_elements(tagged, "skills", "skill", keep=keep)
 
 
 def skill_counts(exploded: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def skill_ranking(counts: DataFrame) -> DataFrame:
 
 
 def salary_distribution(buckets: DataFrame, column="salary_buckets") -> DataFrame:
-    return (buckets.select(F.explode(column).alias("bucket"))
+    return (explode_elements(buckets, column, "bucket")
             .groupBy("bucket").agg(F.count(F.lit(1)).alias("postings")))
 
 
@@ -115,7 +115,7 @@ def ordered_pairs(arr: Column) -> Column:
 
 def skill_cooccurrence(tagged: DataFrame, column="skills") -> DataFrame:
     return (
-        tagged.select(F.inline(ordered_pairs(F.col(column))))
+        inline_elements(tagged, ordered_pairs(F.col(column)), "a")
         .where(F.col("a") != F.col("b"))
         .groupBy(F.col("a").alias("skill_a"), F.col("b").alias("skill_b"))
         .agg(F.count(F.lit(1)).alias("postings"))
@@ -125,7 +125,7 @@ def skill_cooccurrence(tagged: DataFrame, column="skills") -> DataFrame:
 def language_framework_pairs(extracted: DataFrame) -> DataFrame:
     pairs = F.flatten(F.transform("languages", lambda lang: F.transform(
         "frameworks", lambda fw: F.struct(lang.alias("language"), fw.alias("framework")))))
-    return (extracted.select(F.inline(pairs))
+    return (inline_elements(extracted, pairs, "language")
             .groupBy("language", "framework").agg(F.count(F.lit(1)).alias("postings")))
 
 
@@ -135,16 +135,17 @@ def category_salary_matrix(extracted: DataFrame, taxonomy: DataFrame) -> DataFra
     cats = tax.categories_of(F.col("skills"), cmap)
     pairs = F.flatten(F.transform(cats, lambda c: F.transform(
         "salary_buckets", lambda b: F.struct(c.alias("category"), b.alias("bucket")))))
-    return (extracted.where(F.size("salary_buckets") > 0).select(F.inline(pairs))
+    return (inline_elements(extracted, pairs, "category")
             .groupBy("category", "bucket").agg(F.count(F.lit(1)).alias("postings")))
 
 
 def skill_salary_profile(extracted: DataFrame) -> DataFrame:
     """Per skill: rows naming it with a salary, mean lowest and highest bucket."""
     return (
-        extracted.where(F.size("salary_buckets") > 0)
-        .select(F.explode("skills").alias("skill"),
-                F.array_min("salary_buckets").alias("_lo"), F.array_max("salary_buckets").alias("_hi"))
+        explode_elements(
+            extracted.select(F.when(F.size("salary_buckets") > 0, F.col("skills")).alias("_skills"),
+                             F.array_min("salary_buckets").alias("_lo"), F.array_max("salary_buckets").alias("_hi")),
+            "_skills", "skill", keep=["_lo", "_hi"])
         .groupBy("skill")
         .agg(F.count(F.lit(1)).alias("postings"),
              F.avg("_lo").cast("double").alias("avg_low"), F.avg("_hi").cast("double").alias("avg_high"))

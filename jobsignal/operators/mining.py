@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsignal.operators.rows import explode_elements
+
 # A token: a maximal run of Unicode letters, decimal digits, '+' and '#'.
 # Combining marks are not letters, so decomposed text splits at them.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}+#]+"
@@ -45,7 +47,7 @@ def frequent_unknown_tokens(rows: DataFrame, known: DataFrame, top: int = 50, mi
     row with map-side aggregation; the row count is one scalar aggregate.
     """
     total = rows.count()
-    counts = (rows.select(F.explode(row_tokens(*columns)).alias("token"))
+    counts = (explode_elements(rows, row_tokens(*columns), "token")
               .join(F.broadcast(known), "token", "left_anti")
               .groupBy("token").agg(F.count(F.lit(1)).alias("rows"))
               .where((F.col("rows") >= F.lit(min_share * total)) & (F.col("rows") <= F.lit(max_share * total))))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobsignal.config import DEFAULT_SALARY, SalarySettings
 from jobsignal.functions import salary as S
 from jobsignal.functions.text import nfkc
+from jobsignal.operators.rows import inline_elements
 
 KEY = ("posting_id", "crawled_at")
 MENTION_COLUMNS = ("pattern", "seq", "mention")
@@ -32,7 +33,7 @@ def salary_mentions(df: DataFrame, column="benefits", keep=KEY) -> DataFrame:
     """
     text = F.coalesce(nfkc(column), F.lit(""))
     staged = df.select(*keep, text.alias("_salary_text"))
-    return staged.select(*keep, F.inline(S.mention_structs(F.col("_salary_text"))))
+    return inline_elements(staged, S.mention_structs(F.col("_salary_text")), "mention", keep=keep)
 
 
 def salary_usd_amounts(mentions: DataFrame, settings: SalarySettings = DEFAULT_SALARY) -> DataFrame:
@@ -57,7 +58,7 @@ def salary_intervals(mentions: DataFrame, settings: SalarySettings = DEFAULT_SAL
     """Each mention classed as usd, vnd_point, vnd_range or unparsed, with bounds."""
     cols = mentions.columns
     return (
-        mentions.withColumn("_iv", S.interval(F.col("mention"), settings))
+        mentions.withColumn("_iv", S.interval_column(F.col("mention"), settings))
         .select(*cols, "_iv.kind", "_iv.low", "_iv.high")
     )
 

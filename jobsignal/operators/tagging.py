@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from jobsignal.functions.salary import REGEX_FLAGS
 from jobsignal.functions.text import raw_tagging_text, tagging_text
+from jobsignal.operators.rows import inline_elements, where_computed
 from jobsignal.operators.vocabulary import Term, Vocabulary
 
 TEXT_COLUMN = "_tag_text"
@@ -75,7 +76,7 @@ def term_mentions(df: DataFrame, vocab: Vocabulary, families=None,
         return lambda t: F.struct(F.lit(family).alias("family"), t.alias("term"))
 
     pairs = F.concat(*[F.transform(F.col(f), labelled(f)) for f in families])
-    return tagged.select(*keep, F.inline(pairs))
+    return inline_elements(tagged, pairs, "term", keep=keep)
 
 
 def untagged(df: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -86,7 +87,7 @@ def untagged(df: DataFrame, vocab: Vocabulary) -> DataFrame:
     for f in families:
         empty = empty & (F.size(f) == 0)
     return (
-        tagged.where(empty)
+        where_computed(tagged, empty)
         .select("posting_id", "crawled_at",
                 F.length(raw_tagging_text()).cast("int").alias("text_length"))
         .dropDuplicates(["posting_id", "crawled_at"])

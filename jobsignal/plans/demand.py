@@ -13,8 +13,62 @@ from jobsignal.operators import taxonomy as tax
 from jobsignal.operators.history import latest_versions
 from jobsignal.plans import inputs
 from jobsignal.sinks.documents import json_documents
+from jobsignal.plans.tags import TAGGED_POSTINGS_CTE
 from jobsignal.sources import tables
 
+# Reference SQL (DuckDB) for the demand queries; see TAGGED_POSTINGS_CTE.
+_SKILL_HITS = TAGGED_POSTINGS_CTE + """,
+sk AS (SELECT p.posting_id, p.crawled_at, h.rid, h.term AS skill FROM hits h JOIN p USING (rid)
+       WHERE h.family = 'skills'),
+counts AS (SELECT skill, count(*) AS postings FROM sk GROUP BY skill),
+tax AS (SELECT DISTINCT skill, category FROM skill_categories),
+labelled AS (SELECT c.skill, c.postings, t.category FROM counts c LEFT JOIN tax t USING (skill))
+"""
+
+EXPLODE_SKILLS_SQL = _SKILL_HITS + "SELECT posting_id, crawled_at, skill FROM sk"
+SKILL_COUNTS_SQL = _SKILL_HITS + "SELECT skill, postings FROM counts"
+LABEL_SKILLS_SQL = _SKILL_HITS + "SELECT skill, postings, category FROM labelled"
+CATEGORISED_ONLY_SQL = _SKILL_HITS + "SELECT skill, postings, category FROM labelled WHERE category IS NOT NULL"
+CATEGORY_COUNTS_SQL = _SKILL_HITS + """
+SELECT category, CAST(sum(postings) AS BIGINT) AS mentions FROM labelled WHERE category IS NOT NULL GROUP BY category
+"""
+SKILL_RANKING_SQL = _SKILL_HITS + """
+SELECT skill, postings, CAST(row_number() OVER (ORDER BY postings DESC, skill) AS INTEGER) AS rank FROM counts
+"""
+SKILL_RANK_IN_CATEGORY_SQL = _SKILL_HITS + """
+SELECT category, skill, postings,
+       CAST(rank() OVER (PARTITION BY category ORDER BY postings DESC) AS INTEGER) AS rank
+FROM labelled WHERE category IS NOT NULL
+"""
+TAG_COUNTS_SQL = TAGGED_POSTINGS_CTE + """
+SELECT family, term, count(*) AS postings FROM hits
+WHERE family IN ('frameworks', 'languages', 'design_patterns') GROUP BY family, term
+"""
+TAG_COUNTS_ROLLUP_SQL = TAGGED_POSTINGS_CTE + """
+SELECT family, term, count(*) AS mentions FROM hits GROUP BY ROLLUP (family, term)
+"""
+SKILL_COOCCURRENCE_SQL = _SKILL_HITS + """
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS postings
+FROM sk a JOIN sk b ON a.rid = b.rid AND a.skill < b.skill GROUP BY a.skill, b.skill
+"""
+LANGUAGE_FRAMEWORK_PAIRS_SQL = TAGGED_POSTINGS_CTE + """
+SELECT l.term AS language, f.term AS framework, count(*) AS postings
+FROM hits l JOIN hits f ON l.rid = f.rid AND l.family = 'languages' AND f.family = 'frameworks'
+GROUP BY l.term, f.term
+"""
+CURRENT_CATEGORY_COUNTS_SQL = _SKILL_HITS + """,
+cur AS (SELECT rid FROM (SELECT rid, row_number() OVER (PARTITION BY posting_id ORDER BY crawled_at DESC) AS rn
+                         FROM p) WHERE rn = 1)
+SELECT t.category, count(*) AS mentions
+FROM sk JOIN cur USING (rid) JOIN tax t USING (skill) GROUP BY t.category
+"""
+TAXONOMY_VALIDATION_SQL = """
+SELECT skill, count(*) AS copies, list(DISTINCT category ORDER BY category) AS categories,
+       count(DISTINCT category) > 1 AS conflicting,
+       skill IN (SELECT term FROM vocab_terms WHERE family = 'skills') AS reachable
+FROM skill_categories GROUP BY skill
+"""
+
 
 def _skills(spark: SparkSession, data_dir: str, postings: DataFrame | None = None) -> DataFrame:
     postings = tables.postings(spark, data_dir) if postings is None else postings

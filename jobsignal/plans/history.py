@@ -8,10 +8,83 @@ from jobsignal.operators import companies as comp
 from jobsignal.operators import history, tagging, trends
 from jobsignal.operators import salary as sal
 from jobsignal.plans import inputs
+from jobsignal.plans.tags import TAGGED_POSTINGS_CTE, tagged_cte
 from jobsignal.sources import tables
 
 _KEY = ["posting_id", "crawled_at"]
 
+# Reference SQL (DuckDB) for the history and trend queries.
+_DISTINCT_SKILLS = tagged_cte("(SELECT DISTINCT * FROM postings)") + """,
+ds AS (SELECT p.rid, CAST(timezone('UTC', p.crawled_at) AS DATE) AS d, h.term AS skill
+       FROM p LEFT JOIN hits h ON h.rid = p.rid AND h.family = 'skills')
+"""
+
+DISTINCT_POSTINGS_SQL = "SELECT DISTINCT * FROM postings"
+
+POSTING_LIFETIMES_SQL = """
+SELECT posting_id, min(crawled_at) AS first_crawled_at, max(crawled_at) AS last_crawled_at,
+       count(DISTINCT crawled_at) AS versions, count(*) AS loaded_rows,
+       CAST(floor((epoch_us(max(crawled_at)) - epoch_us(min(crawled_at))) / 86400000000) AS INTEGER) AS days_listed
+FROM postings GROUP BY posting_id
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day, count(*) AS arrived,
+       CAST(sum(CASE WHEN (epoch_us(ingested_at) - epoch_us(crawled_at)) / 3600000000.0 > 48 THEN 1 ELSE 0 END)
+            AS BIGINT) AS late,
+       max((epoch_us(ingested_at) - epoch_us(crawled_at)) / 3600000000.0) AS max_delay_hours
+FROM postings GROUP BY 1
+"""
+
+DAILY_SKILL_COUNTS_SQL = _DISTINCT_SKILLS + """
+SELECT d AS day, skill, count(*) AS postings FROM ds WHERE skill IS NOT NULL GROUP BY d, skill
+"""
+
+WEEKLY_CATEGORY_TREND_SQL = _DISTINCT_SKILLS + """
+SELECT CAST(date_trunc('week', d) AS DATE) AS week, t.category, count(*) AS mentions
+FROM ds JOIN (SELECT DISTINCT skill, category FROM skill_categories) t USING (skill)
+GROUP BY 1, 2
+"""
+
+SKILL_MONTH_OVER_MONTH_SQL = _DISTINCT_SKILLS + """,
+m AS (SELECT skill, CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS postings
+      FROM ds WHERE skill IS NOT NULL GROUP BY 1, 2)
+SELECT a.skill, a.month, a.postings, coalesce(b.postings, 0) AS prev_postings,
+       a.postings - coalesce(b.postings, 0) AS change
+FROM m a LEFT JOIN m b ON a.skill = b.skill AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+ROLLING_SKILL_SHARE_SQL = _DISTINCT_SKILLS + """,
+days AS (SELECT DISTINCT d FROM ds),
+rows_per_day AS (SELECT d, count(DISTINCT rid) AS n FROM ds GROUP BY d),
+tot AS (SELECT D.d, sum(r.n) AS total FROM days D JOIN rows_per_day r ON r.d BETWEEN D.d - 6 AND D.d GROUP BY D.d),
+sk AS (SELECT D.d, ds.skill, count(*) AS postings FROM days D JOIN ds ON ds.d BETWEEN D.d - 6 AND D.d
+       WHERE ds.skill IS NOT NULL GROUP BY D.d, ds.skill)
+SELECT sk.d AS day, sk.skill, sk.postings, CAST(tot.total AS BIGINT) AS total,
+       sk.postings / tot.total AS share
+FROM sk JOIN tot USING (d)
+"""
+
+COMPANY_POSTING_COUNTS_SQL = """
+WITH k AS (SELECT lower(trim(company, ' \t\n\r')) AS company_key, posting_id FROM postings),
+c AS (SELECT company_key, count(DISTINCT posting_id) AS postings FROM k
+      WHERE company_key IS NOT NULL AND company_key <> '' GROUP BY company_key)
+SELECT CAST(row_number() OVER (ORDER BY postings DESC, company_key) AS INTEGER) AS rank, company_key, postings
+FROM c ORDER BY postings DESC, company_key LIMIT 20
+"""
+
+COMPANY_SKILL_PROFILE_SQL = TAGGED_POSTINGS_CTE + """,
+cur AS (SELECT rid, lower(trim(company, ' \t\n\r')) AS company_key FROM (
+          SELECT rid, company, row_number() OVER (PARTITION BY posting_id ORDER BY crawled_at DESC) AS rn FROM p)
+        WHERE rn = 1),
+c AS (SELECT cur.company_key, h.term AS skill, count(*) AS postings FROM cur JOIN hits h
+      ON h.rid = cur.rid AND h.family = 'skills'
+      WHERE cur.company_key IS NOT NULL AND cur.company_key <> '' GROUP BY 1, 2)
+SELECT company_key, rank, skill, postings FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY company_key ORDER BY postings DESC, skill) AS INTEGER) AS rank
+  FROM c) WHERE rank <= 3
+"""
+
 
 def _distinct_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills of each distinct (posting_id, crawled_at) row.
@@ -41,7 +114,7 @@ def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.posting_lifetimes(tables.postings(spark, data_dir))
+    return history.posting_lifetimes(tables.postings(spark, data_dir, heavy=False))
 
 
 def posting_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +127,7 @@ def posting_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.late_arrivals(tables.postings(spark, data_dir))
+    return history.late_arrivals(tables.postings(spark, data_dir, heavy=False))
 
 
 def daily_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +151,11 @@ def rolling_skill_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_postings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.approx_distinct_postings_per_day(tables.postings(spark, data_dir))
+    return trends.approx_distinct_postings_per_day(tables.postings(spark, data_dir, heavy=False))
 
 
 def company_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comp.company_posting_counts(tables.postings(spark, data_dir))
+    return comp.company_posting_counts(tables.postings(spark, data_dir, heavy=False))
 
 
 def company_skill_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "postings"))
+def postings(spark: SparkSession, data_dir: str, heavy: bool = True) -> DataFrame:
+    """The landing table; ``heavy`` spreads it for per-row work such as tagging."""
+    df = read_table(spark, data_dir, "postings")
+    return spread(df) if heavy else df
 
 
 def crawl_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from jobsignal.config import DEFAULT_SALARY, SalarySettings
 from jobsignal.functions import calendar as cal
 from jobsignal.operators import taxonomy as tax
 from jobsignal.operators.extract import extract_postings
+from jobsignal.operators.rows import explode_elements
 from jobsignal.operators.tagging import tag_family
 from jobsignal.operators.vocabulary import Vocabulary
 from jobsignal.sources.tables import POSTINGS_SCHEMA
@@ -83,7 +84,8 @@ def daily_skill_counts_stream(spark: SparkSession, source: str, vocab: Vocabular
                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running postings per (crawl day, skill); late rows still count for their day."""
     skills = tag_family(postings_stream(spark, source), vocab, "skills")
-    counts = (skills.select(cal.utc_date("crawled_at").alias("day"), F.explode("skills").alias("skill"))
+    dated = skills.select(cal.utc_date("crawled_at").alias("day"), "skills")
+    counts = (explode_elements(dated, "skills", "skill", keep=["day"])
               .groupBy("day", "skill").agg(F.count(F.lit(1)).alias("postings")))
     query = _start(counts, checkpoint, available_now, "complete").foreachBatch(_overwrite_each_batch(result)).start()
     if available_now:
@@ -101,7 +103,8 @@ def watermarked_skill_counts_stream(spark: SparkSession, source: str, vocab: Voc
     """
     skills = tag_family(postings_stream(spark, source), vocab, "skills")
     counts = (skills.withWatermark("crawled_at", delay)
-              .select(F.window("crawled_at", "1 day").alias("w"), F.explode("skills").alias("skill"))
+              .select(F.window("crawled_at", "1 day").alias("w"), F.explode_outer("skills").alias("skill"))
+              .where(F.col("skill").isNotNull())
               .groupBy("w", "skill").agg(F.count(F.lit(1)).alias("postings"))
               .select(cal.utc_date(F.col("w.start")).alias("day"), "skill", "postings"))
     query = _start(counts, checkpoint, available_now).format("parquet").start(sink)
@@ -127,7 +130,7 @@ def category_counts_stream(spark: SparkSession, source: str, vocab: Vocabulary,
     """Running mentions per category; the taxonomy is fixed for the run."""
     cmap = tax.category_map(taxonomy)
     skills = tag_family(postings_stream(spark, source), vocab, "skills")
-    counts = (skills.select(F.explode(tax.category_list(F.col("skills"), cmap)).alias("category"))
+    counts = (explode_elements(skills, tax.category_list(F.col("skills"), cmap), "category")
               .groupBy("category").agg(F.count(F.lit(1)).alias("mentions")))
     query = _start(counts, checkpoint, available_now, "complete").foreachBatch(_overwrite_each_batch(result)).start()
     if available_now:
