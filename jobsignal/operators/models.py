@@ -62,7 +62,7 @@ def salary_band_scores(current: DataFrame, threshold: int = 20) -> DataFrame:
                                             (F.array_max("salary_buckets") >= threshold).cast("double")))
                 .withColumn("held_out", held_out(F.col("posting_id"))))
     train = labelled.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.3).fit(train)
     return (model.transform(labelled)
             .select("posting_id", "crawled_at", F.col("label").cast("int").alias("label"),
                     vector_to_array("probability")[1].alias("probability"),
