@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsignal.operators.demand import category_counts_from
 from jobsignal.operators.extract import EXTRACTED_SCHEMA, publish_postings
 from jobsignal.plans import inputs
 from jobsignal.plans.history import current_postings
-from jobsignal.operators.demand import category_counts_from
 from jobsignal.plans.insight_job import CATEGORY_INDEX, POSTINGS_INDEX, folder_for
 from jobsignal.sinks import documents as docs
 from jobsignal.sinks.json_files import read_json_lines, write_json_lines
@@ -39,9 +39,14 @@ def json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-load files for the postings and category-count indexes, read back."""
+    """Bulk-load files for the postings and category-count indexes, read back.
+
+    The extracted rows are staged once, so both exports read the same rows
+    and the tagging runs once.
+    """
     out = folder_for(spark, "index_export", data_dir)
-    extracted = inputs.extracted(spark, data_dir)
+    inputs.extracted(spark, data_dir).write.mode("overwrite").parquet(f"{out}/staged")
+    extracted = spark.read.parquet(f"{out}/staged")
     postings_docs = docs.json_documents(publish_postings(extracted), PUBLISHED_COLUMNS, keep=[])
     counts = category_counts_from(extracted.select("skills"), tables.skill_categories(spark, data_dir))
     category_docs = docs.json_documents(counts, ["category", "mentions"], keep=[])
