@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsignal.functions import calendar as cal
 from jobsignal.functions.text import company_key
 from jobsignal.operators.rows import explode_elements
 
@@ -71,3 +72,20 @@ def approx_distinct_companies_per_skill(skills: DataFrame, rsd: float = 0.01) ->
         explode_elements(with_company_key(skills), "skills", "skill", keep=["company_key"])
         .groupBy("skill").agg(F.approx_count_distinct("company_key", rsd).cast("double").alias("companies"))
     )
+
+
+def employer_monthly_postings(df: DataFrame) -> DataFrame:
+    """Distinct postings per employer and crawl month, with the change from the
+    calendar month before (0 when the employer had none that month).
+
+    Reduced to distinct (employer, month, posting) first, so the agency that
+    posts a tenth of all rows is combined map-side like everyone else.
+    """
+    keyed = with_company_key(df.select("company", "posting_id", "crawled_at"))
+    monthly = (keyed.select("company_key", cal.month_start("crawled_at").alias("month"), "posting_id").distinct()
+               .groupBy("company_key", "month").agg(F.count(F.lit(1)).alias("postings")))
+    by_key = Window.partitionBy("company_key").orderBy("month")
+    prev = F.when(F.lag("month").over(by_key) == F.add_months("month", -1), F.lag("postings").over(by_key))
+    return (monthly.select("company_key", "month", "postings",
+                           F.coalesce(prev, F.lit(0).cast("bigint")).alias("prev_postings"))
+            .withColumn("change", F.col("postings") - F.col("prev_postings")))

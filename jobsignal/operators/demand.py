@@ -150,3 +150,19 @@ def skill_salary_profile(extracted: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("postings"),
              F.avg("_lo").cast("double").alias("avg_low"), F.avg("_hi").cast("double").alias("avg_high"))
     )
+
+
+def term_salary_profile(extracted: DataFrame, families=("frameworks", "languages")) -> DataFrame:
+    """Per (family, term): rows naming it with a salary, mean lowest and highest bucket."""
+    def labelled(family):
+        return lambda t: F.struct(F.lit(family).alias("family"), t.alias("term"))
+
+    terms = F.concat(*[F.transform(F.col(f), labelled(f)) for f in families])
+    rows = extracted.select(F.when(F.size("salary_buckets") > 0, terms).alias("_terms"),
+                            F.array_min("salary_buckets").alias("_lo"), F.array_max("salary_buckets").alias("_hi"))
+    return (
+        inline_elements(rows, "_terms", "term", keep=["_lo", "_hi"])
+        .groupBy("family", "term")
+        .agg(F.count(F.lit(1)).alias("postings"),
+             F.avg("_lo").cast("double").alias("avg_low"), F.avg("_hi").cast("double").alias("avg_high"))
+    )

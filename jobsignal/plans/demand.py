@@ -139,6 +139,11 @@ def skill_salary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.skill_salary_profile(inputs.extracted(spark, data_dir, keep=()))
 
 
+def term_salary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary profile of each framework and language: the skill profile for tech terms."""
+    return demand.term_salary_profile(inputs.extracted(spark, data_dir, keep=()))
+
+
 def category_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = category_counts(spark, data_dir)
     return json_documents(counts, ["category", "mentions"]).select("category", "document")

@@ -73,6 +73,17 @@ SELECT CAST(row_number() OVER (ORDER BY postings DESC, company_key) AS INTEGER)
 FROM c ORDER BY postings DESC, company_key LIMIT 20
 """
 
+EMPLOYER_MONTHLY_POSTINGS_SQL = """
+WITH k AS (SELECT lower(trim(company, ' \t\n\r')) AS company_key,
+                  CAST(date_trunc('month', timezone('UTC', crawled_at)) AS DATE) AS month, posting_id
+           FROM postings),
+m AS (SELECT company_key, month, count(DISTINCT posting_id) AS postings FROM k
+      WHERE company_key IS NOT NULL AND company_key <> '' GROUP BY 1, 2)
+SELECT a.company_key, a.month, a.postings, coalesce(b.postings, 0) AS prev_postings,
+       a.postings - coalesce(b.postings, 0) AS change
+FROM m a LEFT JOIN m b ON a.company_key = b.company_key AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
 COMPANY_SKILL_PROFILE_SQL = TAGGED_POSTINGS_CTE + """,
 cur AS (SELECT rid, lower(trim(company, ' \t\n\r')) AS company_key FROM (
           SELECT rid, company, row_number() OVER (PARTITION BY posting_id ORDER BY crawled_at DESC) AS rn FROM p)
@@ -167,6 +178,10 @@ def company_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return comp.company_salary_summary(history.latest_versions(buckets))
 
 
+def employer_monthly_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comp.employer_monthly_postings(tables.postings(spark, data_dir, heavy=False))
+
+
 def approx_distinct_companies_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     skills = tagging.tag_family(tables.postings(spark, data_dir), inputs.vocabulary(spark, data_dir),
                                 "skills", keep=["company"])

@@ -21,6 +21,3 @@ def extracted(spark: SparkSession, data_dir: str, keep=("posting_id", "crawled_a
 def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.distinct_postings(tables.postings(spark, data_dir, heavy=False))
 
-
-def current_postings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    return history.latest_versions(tables.postings(spark, data_dir), columns=columns)

@@ -43,6 +43,7 @@ CASES = {
     "rolling_skill_share": (history.rolling_skill_share, history.ROLLING_SKILL_SHARE_SQL),
     "company_posting_counts": (history.company_posting_counts, history.COMPANY_POSTING_COUNTS_SQL),
     "company_skill_profile": (history.company_skill_profile, history.COMPANY_SKILL_PROFILE_SQL),
+    "employer_monthly_postings": (history.employer_monthly_postings, history.EMPLOYER_MONTHLY_POSTINGS_SQL),
 }
 
 
@@ -56,3 +57,12 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     assert not missing and not extra, (name, list(missing.items())[:3], list(extra.items())[:3])
     if folder == "sf0.01" and name != "untagged_postings":
         assert df.count() > 0
+
+
+def test_term_profile_of_skills_equals_skill_profile(spark, data_root):
+    from jobsignal.operators import demand as ops
+    from jobsignal.plans import inputs
+    extracted = inputs.extracted(spark, f"{data_root}/sf0.01", keep=())
+    terms = ops.term_salary_profile(extracted, families=("skills",)).drop("family")
+    skills = ops.skill_salary_profile(extracted).withColumnRenamed("skill", "term")
+    assert sorted(terms.collect()) == sorted(skills.select(*terms.columns).collect())
