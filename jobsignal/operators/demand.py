@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobsignal.config import FAMILIES
 from jobsignal.operators import taxonomy as tax
-from jobsignal.operators.rows import explode_elements, inline_elements
+from jobsignal.operators.rows import explode_elements, inline_elements, where_computed
 
 KEY = ("posting_id", "crawled_at")
 
@@ -113,6 +113,26 @@ def ordered_pairs(arr: Column) -> Column:
         lambda y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")))))
 
 
+def skill_and_pair_counts(tagged: DataFrame, column="skills", materialise: bool = False):
+    """(skill counts, co-occurrence counts) from one aggregation of the tagged rows.
+
+    Each row yields its skills, each paired with NULL, and its skill pairs.
+    With ``materialise`` the aggregate (at most vocabulary-squared rows) is
+    checkpointed, so plans that join both results several times still tag
+    the postings once.
+    """
+    arr = F.col(column)
+    singles = F.transform(arr, lambda x: F.struct(x.alias("a"), F.lit(None).cast("string").alias("b")))
+    both = (inline_elements(tagged, F.concat(singles, ordered_pairs(arr)), "a")
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("postings")))
+    if materialise:
+        both = both.checkpoint(eager=True)
+    counts = where_computed(both, F.col("b").isNull()).select(F.col("a").alias("skill"), "postings")
+    pairs = where_computed(both, F.col("b").isNotNull() & (F.col("a") != F.col("b"))).select(
+        F.col("a").alias("skill_a"), F.col("b").alias("skill_b"), "postings")
+    return counts, pairs
+
+
 def skill_cooccurrence(tagged: DataFrame, column="skills") -> DataFrame:
     return (
         inline_elements(tagged, ordered_pairs(F.col(column)), "a")

@@ -72,9 +72,11 @@ def salary_band_scores(current: DataFrame, threshold: int = 20) -> DataFrame:
 def demand_forecast(skills: DataFrame) -> DataFrame:
     """Next month's postings per skill from a least-squares line over its monthly counts.
 
-    Every month from the first to the last crawl month is a point; months
-    without a mention count as 0. The fit uses five sums per skill, so it is
-    one aggregation over a table of skills x months.
+    Every month from the first to the last crawl month is a point, months
+    without a mention counting as 0. With those zeros, n, sum(x) and sum(x^2)
+    depend only on the span of months, so the fit needs just sum(y) and
+    sum(x*y) per skill: one aggregation over the (skill, month) counts, with
+    no grid of empty months.
     """
     month = cal.month_start("crawled_at")
     monthly = (explode_elements(skills.select(month.alias("month"), "skills"), "skills", "skill", keep=["month"])
@@ -84,24 +86,20 @@ def demand_forecast(skills: DataFrame) -> DataFrame:
         return skills.sparkSession.createDataFrame(
             [], "skill string, month date, history_months bigint, last_postings bigint, trend double, "
                 "forecast double")
+    n = (last.year - first.year) * 12 + last.month - first.month + 1
+    sx, sxx = n * (n - 1) / 2.0, (n - 1) * n * (2 * n - 1) / 6.0
     x = F.months_between("month", F.lit(first)).cast("double")
-    grid = (monthly.select("skill").distinct()
-            .withColumn("month", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))))
-            .join(monthly, ["skill", "month"], "left")
-            .withColumn("y", F.coalesce(F.col("postings"), F.lit(0)).cast("double"))
-            .withColumn("x", x))
-    fit = grid.groupBy("skill").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max_by("y", "x").alias("last_postings"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    next_x = F.months_between(F.add_months(F.lit(last), 1), F.lit(first))
+    fit = monthly.groupBy("skill").agg(
+        F.sum("postings").cast("double").alias("sy"), F.sum(x * F.col("postings")).alias("sxy"),
+        F.max(F.when(x == n - 1, F.col("postings"))).alias("last_postings"))
+    denom = n * sxx - sx * sx
+    slope = ((F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denom)) if denom else F.lit(0.0)
+    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
     return fit.select(
-        "skill", F.add_months(F.lit(last), 1).alias("month"), F.col("n").alias("history_months"),
-        F.col("last_postings").cast("bigint").alias("last_postings"),
-        slope.alias("trend"), F.greatest(F.lit(0.0), intercept + slope * next_x).alias("forecast"))
+        "skill", F.add_months(F.lit(last), 1).alias("month"), F.lit(n).cast("bigint").alias("history_months"),
+        F.coalesce("last_postings", F.lit(0)).cast("bigint").alias("last_postings"),
+        slope.cast("double").alias("trend"),
+        F.greatest(F.lit(0.0), intercept + slope * F.lit(float(n))).cast("double").alias("forecast"))
 
 
 def skill_embeddings(skills: DataFrame, cooccurrence: DataFrame, size: int = 16, seed: int = 7,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsignal.operators import demand as demand_ops
 from jobsignal.operators import graph, mining, tagging
 from jobsignal.operators.history import latest_versions
 from jobsignal.plans import inputs
@@ -22,7 +23,10 @@ def skill_communities(spark: SparkSession, data_dir: str, min_pairs: int = 50) -
 
 
 def uncategorised_skill_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.category_suggestions(label_skills(spark, data_dir), skill_cooccurrence(spark, data_dir))
+    tagged = tagging.tag_family(tables.postings(spark, data_dir), inputs.vocabulary(spark, data_dir), "skills")
+    counts, pairs = demand_ops.skill_and_pair_counts(tagged, materialise=True)
+    labelled = demand_ops.label_skills(counts, tables.skill_categories(spark, data_dir))
+    return graph.category_suggestions(labelled, pairs)
 
 
 def skill_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

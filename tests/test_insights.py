@@ -160,3 +160,21 @@ def test_near_duplicates_on_made_up_texts(spark):
     sets = {pid: {" ".join(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for pid, t in rows[:4]}
     j = len(sets[1] & sets[3]) / len(sets[1] | sets[3])
     assert got == {(1, 2): 1.0, (1, 3): pytest.approx(j), (2, 3): pytest.approx(j)}
+
+
+def test_category_suggestions_match_brute_force(spark, sf_medium, skill_rows):
+    pairs = _cooccurrence(skill_rows)
+    taxonomy = {r.skill: r.category for r in tables.skill_categories(spark, sf_medium).collect()}
+    skills = {s for _, _, sk in skill_rows for s in sk}
+    scores = defaultdict(Counter)
+    for (a, b), c in pairs.items():
+        for x, y in ((a, b), (b, a)):
+            if x not in taxonomy and y in taxonomy:
+                scores[x][taxonomy[y]] += c
+    want = {}
+    for s in skills - set(taxonomy):
+        if scores[s]:
+            cat, score = sorted(scores[s].items(), key=lambda kv: (-kv[1], kv[0]))[0]
+            want[s] = (cat, score)
+    got = {r.skill: (r.category, r.score) for r in insights.uncategorised_skill_suggestions(spark, sf_medium).collect()}
+    assert got == want and want
