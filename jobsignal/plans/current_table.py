@@ -1,12 +1,14 @@
 """The current-postings table: each posting's latest crawled version, upserted.
 
-The table is Parquet, partitioned by ``bucket = pmod(xxhash64(posting_id), n)``.
-A merge extracts the batch (narrow), reduces it to one row per posting_id,
-reads only the table buckets the batch touches (dynamic partition pruning on
-the bucket column), resolves each posting to its latest version, and
-overwrites only those buckets. Every row keeps the set of crawl times seen,
-so ``versions`` counts distinct crawls across merges, and merging the same
-rows again, or an older version late, changes nothing.
+Rows are spread over ``n`` buckets by ``pmod(xxhash64(posting_id), n)``. The
+layout is ``<path>/version=<id>/bucket=<k>/``: a merge extracts the batch
+(narrow), reduces it to one row per posting_id, reads only the buckets the
+batch touches, resolves each posting to its latest version, and writes those
+buckets as a new version. The table is, per bucket, its newest complete
+version; nothing is overwritten or deleted, so a merge stopped half-way
+leaves the table as it was. Every row keeps the set of crawl times seen, so
+``versions`` counts distinct crawls across merges, and merging the same rows
+again, or an older version late, changes nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from jobsignal.config import DEFAULT_SALARY, SalarySettings
 from jobsignal.operators.extract import extract_postings
 from jobsignal.operators.vocabulary import Vocabulary
-from jobsignal.session import job_folder, path_exists
+from jobsignal.session import job_folder
+from jobsignal.sinks.versions import committed_versions, new_version, partition_dirs
 from jobsignal.sources import tables
 
 CURRENT_COLUMNS = ("posting_id", "crawled_at", "company", "frameworks", "languages", "design_patterns",
@@ -32,12 +35,28 @@ class CurrentPostingsTable:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("posting_id"), F.lit(self.buckets)).cast("int")
 
+    def _bucket_dirs(self) -> dict[str, str]:
+        """Newest complete folder of each bucket (folder listing on the driver)."""
+        dirs: dict[str, str] = {}
+        for version in committed_versions(self.spark, self.path):
+            dirs.update(partition_dirs(self.spark, version, "bucket"))
+        return dirs
+
+    def _read_buckets(self, buckets=None) -> DataFrame | None:
+        dirs = self._bucket_dirs()
+        if buckets is not None:
+            dirs = {k: d for k, d in dirs.items() if k in buckets}
+        if not dirs:
+            return None
+        return (self.spark.read.option("basePath", self.path).parquet(*sorted(dirs.values()))
+                .drop("version").withColumn("bucket", F.col("bucket").cast("int")))
+
     def read(self) -> DataFrame:
         """One row per posting_id with its latest version and version count."""
-        if not path_exists(self.spark, self.path):
+        rows = self._read_buckets()
+        if rows is None:
             raise FileNotFoundError(self.path)
-        return self.spark.read.parquet(self.path).select(
-            *CURRENT_COLUMNS, F.size("crawl_times").cast("bigint").alias("versions"))
+        return rows.select(*CURRENT_COLUMNS, F.size("crawl_times").cast("bigint").alias("versions"))
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert a batch of landing rows (postings schema)."""
@@ -45,14 +64,20 @@ class CurrentPostingsTable:
                      .withColumn("crawl_times", F.array("crawled_at"))
                      .withColumn("bucket", self._bucket()))
         incoming = self._resolve(extracted)
-        if path_exists(self.spark, self.path):
-            touched = incoming.select("bucket").distinct()
-            existing = self.spark.read.parquet(self.path).join(touched, "bucket", "left_semi")
+        touched = {str(r.bucket) for r in incoming.select("bucket").distinct().collect()}
+        if not touched:
+            return
+        existing = self._read_buckets(touched)
+        if existing is not None:
             incoming = self._resolve(existing.unionByName(incoming))
-        # Cut the lineage before overwriting buckets the plan reads from.
-        merged = incoming.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        incoming.write.partitionBy("bucket").parquet(new_version(self.path))
+
+    def compact(self) -> None:
+        """Write every bucket's current rows as one new version, so readers
+        list one folder per bucket again after many merges."""
+        rows = self._read_buckets()
+        if rows is not None:
+            rows.write.partitionBy("bucket").parquet(new_version(self.path))
 
     @staticmethod
     def _resolve(rows: DataFrame) -> DataFrame:

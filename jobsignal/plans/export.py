@@ -13,6 +13,7 @@ from jobsignal.plans.history import current_postings
 from jobsignal.plans.insight_job import CATEGORY_INDEX, POSTINGS_INDEX, folder_for
 from jobsignal.sinks import documents as docs
 from jobsignal.sinks.json_files import read_json_lines, write_json_lines
+from jobsignal.sinks.versions import new_version
 from jobsignal.sources import tables
 from jobsignal.sources.crawl_json import scan_json_content
 
@@ -45,8 +46,9 @@ def index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     and the tagging runs once.
     """
     out = folder_for(spark, "index_export", data_dir)
-    inputs.extracted(spark, data_dir).write.mode("overwrite").parquet(f"{out}/staged")
-    extracted = spark.read.parquet(f"{out}/staged")
+    staged = new_version(f"{out}/staged")
+    inputs.extracted(spark, data_dir).write.parquet(staged)
+    extracted = spark.read.parquet(staged)
     postings_docs = docs.json_documents(publish_postings(extracted), PUBLISHED_COLUMNS, keep=[])
     counts = category_counts_from(extracted.select("skills"), tables.skill_categories(spark, data_dir))
     category_docs = docs.json_documents(counts, ["category", "mentions"], keep=[])

@@ -27,6 +27,7 @@ from jobsignal.operators.vocabulary import Vocabulary
 from jobsignal.operators.demand import category_counts_from
 from jobsignal.plans.insight_job import EXTRACTED_FILE_SCHEMA, extract_files
 from jobsignal.session import job_folder, path_exists
+from jobsignal.sinks.versions import latest_version, new_version
 from jobsignal.sources import tables
 
 
@@ -58,7 +59,8 @@ class IncrementalIngest:
         return self.spark.read.parquet(self._path("rows")).where(F.col("run").isin(runs)).drop("run")
 
     def category_counts(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("category_counts"))
+        """Category counts as of the newest committed run."""
+        return self.spark.read.parquet(latest_version(self.spark, self._path("category_counts")))
 
     def run(self, files: DataFrame, stop_before_commit: bool = False) -> str | None:
         """Process the new files among ``files``; returns the run id, or None if none was new.
@@ -77,8 +79,7 @@ class IncrementalIngest:
             return run
         self.spark.createDataFrame([(run,)], "run string").write.parquet(self._path("commits", run))
         self.spark.read.parquet(self._path("commits", run)).count()
-        category_counts_from(self.table(), self.taxonomy).write.mode("overwrite") \
-            .parquet(self._path("category_counts"))
+        category_counts_from(self.table(), self.taxonomy).write.parquet(new_version(self._path("category_counts")))
         return run
 
 

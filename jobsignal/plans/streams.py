@@ -32,7 +32,7 @@ def stream_daily_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     source, folder = _setup(spark, data_dir, "stream_daily_skill_counts")
     jobs.daily_skill_counts_stream(spark, source, _vocab(spark, data_dir), f"{folder}/result",
                                    f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/result")
+    return jobs.read_result(spark, f"{folder}/result")
 
 
 def stream_watermarked_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     source, folder = _setup(spark, data_dir, "stream_category_counts")
     jobs.category_counts_stream(spark, source, _vocab(spark, data_dir), tables.skill_categories(spark, data_dir),
                                 f"{folder}/result", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/result")
+    return jobs.read_result(spark, f"{folder}/result")

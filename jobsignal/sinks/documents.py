@@ -6,7 +6,7 @@ present, arrays stay arrays and timestamps become ISO-8601 UTC strings.
 
 Bulk-load files hold two lines per document, an action naming the index (and
 the document id when there is one, so a rerun replaces instead of adding)
-then the document. They are written as text, replacing earlier files.
+then the document. Each export is a new version of its folder.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsignal.sinks.versions import latest_version, new_version
+
 # to_json options: keep NULL fields, and write instants in UTC whatever the
 # session time zone is.
 DOCUMENT_OPTIONS = {
@@ -47,9 +49,15 @@ def bulk_lines(docs: DataFrame, index: str, id_col: str | None = None) -> DataFr
     return docs.select(F.concat(action, F.lit("\n"), F.col("document")).alias("value"))
 
 
-def write_bulk_files(lines: DataFrame, path: str) -> None:
-    """Write bulk-load text files to a folder, replacing what it held."""
-    lines.write.mode("overwrite").text(path)
+def write_bulk_files(lines: DataFrame, path: str) -> str:
+    """Write bulk-load text files as a new version of the folder.
+
+    A loader sends the newest complete version, which replaces earlier exports
+    for it; earlier versions are left in place.
+    """
+    version = new_version(path)
+    lines.write.text(version)
+    return version
 
 
 def read_bulk_documents(spark, path: str) -> DataFrame:
@@ -59,7 +67,7 @@ def read_bulk_documents(spark, path: str) -> DataFrame:
     line is a document. ``action`` holds the action line's metadata struct
     as JSON; pairing is not needed since each folder holds one index.
     """
-    lines = spark.read.text(path).where(F.col("value") != "")
+    lines = spark.read.text(latest_version(spark, path)).where(F.col("value") != "")
     is_action = F.get_json_object("value", "$.index._index").isNotNull() & (
         F.json_object_keys("value") == F.array(F.lit("index")))
     return lines.select(F.col("value").alias("document"), is_action.alias("_action")) \

@@ -1,15 +1,18 @@
 """JSON Lines folders: one JSON object per row, one row per line, UTF-8.
 
-Writes replace the folder's earlier content. NULL fields are left out of an
-object and read back as NULL; empty arrays stay []; timestamps are written in
-UTC with microseconds so a read-back under the same schema returns the rows
-unchanged.
+Each write is a new version of the folder (``jobsignal.sinks.versions``) and
+readers see the newest complete one, so a second write replaces the first for
+readers without deleting anything. NULL fields are left out of an object and
+read back as NULL; empty arrays stay []; timestamps are written in UTC with
+microseconds, so a read-back under the same schema returns the rows unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsignal.sinks.versions import latest_version, new_version
+
 JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -17,9 +20,14 @@ JSON_OPTIONS = {
 }
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+def write_json_lines(df: DataFrame, path: str) -> str:
+    """Write a new version of the folder; returns the version folder."""
+    version = new_version(path)
+    df.write.options(**JSON_OPTIONS).json(version)
+    return version
 
 
 def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", False).json(path)
+    """The newest complete version of the folder."""
+    return (spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", False)
+            .json(latest_version(spark, path)))

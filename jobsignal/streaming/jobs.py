@@ -9,9 +9,9 @@ restarted on the same location neither loses nor repeats rows:
 - ``extract_stream`` appends one extracted row per input row to a Parquet
   sink (the file sink's log makes the append exactly-once);
 - ``daily_skill_counts_stream`` and ``category_counts_stream`` keep running
-  counts as state and rewrite a small result table each micro-batch (complete
-  mode; rewriting a whole result is idempotent, so a replayed batch is
-  harmless);
+  counts as state and write the whole small result as a new version each
+  micro-batch (complete mode; a replayed batch writes the same result again,
+  and readers take the newest complete version);
 - ``watermarked_skill_counts_stream`` finalises each day two days behind the
   newest crawl time and drops rows later than that (append mode);
 - ``distinct_stream`` remembers every (posting_id, crawled_at) it has passed
@@ -33,6 +33,7 @@ from jobsignal.operators.extract import extract_postings
 from jobsignal.operators.rows import explode_elements
 from jobsignal.operators.tagging import tag_family
 from jobsignal.operators.vocabulary import Vocabulary
+from jobsignal.sinks.versions import latest_version, new_version
 from jobsignal.sources.tables import POSTINGS_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,12 +65,18 @@ def _start(stream: DataFrame, checkpoint: str, available_now: bool, mode: str =
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
-def _overwrite_each_batch(path: str):
+def _version_each_batch(path: str):
+    """Write each micro-batch's complete result as a new version of ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.parquet(new_version(path))
     return write
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result written by a complete-mode stream."""
+    return spark.read.parquet(latest_version(spark, path))
+
+
 def extract_stream(spark: SparkSession, source: str, vocab: Vocabulary, sink: str, checkpoint: str,
                    settings: SalarySettings = DEFAULT_SALARY, available_now: bool = True) -> StreamingQuery:
     """Append extracted postings to a Parquet sink as rows land."""
@@ -87,7 +94,7 @@ def daily_skill_counts_stream(spark: SparkSession, source: str, vocab: Vocabular
     dated = skills.select(cal.utc_date("crawled_at").alias("day"), "skills")
     counts = (explode_elements(dated, "skills", "skill", keep=["day"])
               .groupBy("day", "skill").agg(F.count(F.lit(1)).alias("postings")))
-    query = _start(counts, checkpoint, available_now, "complete").foreachBatch(_overwrite_each_batch(result)).start()
+    query = _start(counts, checkpoint, available_now, "complete").foreachBatch(_version_each_batch(result)).start()
     if available_now:
         _run(query)
     return query
@@ -132,7 +139,7 @@ def category_counts_stream(spark: SparkSession, source: str, vocab: Vocabulary,
     skills = tag_family(postings_stream(spark, source), vocab, "skills")
     counts = (explode_elements(skills, tax.category_list(F.col("skills"), cmap), "category")
               .groupBy("category").agg(F.count(F.lit(1)).alias("mentions")))
-    query = _start(counts, checkpoint, available_now, "complete").foreachBatch(_overwrite_each_batch(result)).start()
+    query = _start(counts, checkpoint, available_now, "complete").foreachBatch(_version_each_batch(result)).start()
     if available_now:
         _run(query)
     return query

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobsignal.operators.extract import EXTRACTED_SCHEMA
 from jobsignal.sinks import documents as docs
 from jobsignal.sinks.json_files import read_json_lines, write_json_lines
+from jobsignal.sinks.versions import committed_versions, latest_version
 from jobsignal.sources.crawl_json import read_posting_files, scan_json_content
 
 # Made-up crawl files covering the reader's odd cases.
@@ -74,7 +75,8 @@ def test_bulk_files_round_trip(spark, tmp_path):
     path = str(tmp_path / "bulk")
     docs.write_bulk_files(lines, path)
     docs.write_bulk_files(lines, path)
-    raw = [r.value for r in spark.read.text(path).collect()]
+    assert len(committed_versions(spark, path)) == 2
+    raw = [r.value for r in spark.read.text(latest_version(spark, path)).collect()]
     actions = [json.loads(v) for v in raw if '"index"' in v]
     assert sorted(a["index"]["_id"] for a in actions) == ["1", "2"]
     back = [json.loads(r.document) for r in docs.read_bulk_documents(spark, path).collect()]
