@@ -128,7 +128,7 @@ def test_streams_resume_exactly_once(spark, tmp_path, vocab, taxonomy):
     assert spark.read.parquet(sink).count() == 6
     assert sorted((r.posting_id, r.crawled_at.day) for r in spark.read.parquet(dsink).collect()) == \
         [(1, 10), (1, 20), (2, 11), (3, 12), (4, 2)]
-    assert {r.category: r.mentions for r in spark.read.parquet(cres).collect()} == {"version_control": 6}
+    assert {r.category: r.mentions for r in streams.read_result(spark, cres).collect()} == {"version_control": 6}
 
 
 def test_daily_stream_counts_late_rows(spark, tmp_path, vocab):
@@ -137,5 +137,5 @@ def test_daily_stream_counts_late_rows(spark, tmp_path, vocab):
     _landing(spark, landing, [_row(3, 1, "", ingested_day=29)])
     res, ck = str(tmp_path / "res"), str(tmp_path / "ck")
     streams.daily_skill_counts_stream(spark, landing, vocab, res, ck)
-    got = {(r.day.day, r.skill): r.postings for r in spark.read.parquet(res).collect()}
+    got = {(r.day.day, r.skill): r.postings for r in streams.read_result(spark, res).collect()}
     assert got == {(10, "Git"): 1, (11, "Git"): 1, (1, "Git"): 1}
