@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from jobsignal.config import DEFAULT_SALARY, SalarySettings
 from jobsignal.operators.extract import extract_postings
 from jobsignal.operators.vocabulary import Vocabulary
+from jobsignal.plans.incremental import arrival_cutoffs
 from jobsignal.session import job_folder
 from jobsignal.sinks.versions import committed_versions, new_version, partition_dirs
 from jobsignal.sources import tables
@@ -94,15 +95,19 @@ class CurrentPostingsTable:
 
 
 def current_postings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landing table in batches by arrival quarter, then merge the
-    first batch again (a rerun); returns the resulting table."""
+    """Merge the landing table in three batches by arrival quarter, then merge
+    the first batch again (a rerun); returns the resulting table."""
     vocab = Vocabulary.from_dataframe(tables.vocab_terms(spark, data_dir))
     postings = tables.postings(spark, data_dir)
     table = CurrentPostingsTable(spark, job_folder(spark, "current_postings", fresh=True), vocab, buckets=16)
     quarter = F.date_trunc("quarter", "ingested_at")
-    quarters = [r[0] for r in postings.select(quarter.alias("q")).distinct().orderBy("q").collect()]
-    for q in quarters:
-        table.merge(postings.where(quarter == F.lit(q)))
-    if quarters:
-        table.merge(postings.where(quarter == F.lit(quarters[0])))
+    cutoffs = arrival_cutoffs(postings.select(F.col("ingested_at").alias("crawled_at")))
+    previous = None
+    for cutoff in cutoffs:
+        batch = quarter <= F.lit(cutoff) if previous is None else (quarter > F.lit(previous)) & (
+            quarter <= F.lit(cutoff))
+        table.merge(postings.where(batch))
+        previous = cutoff
+    if cutoffs:
+        table.merge(postings.where(quarter <= F.lit(cutoffs[0])))
     return table.read()

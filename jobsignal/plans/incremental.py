@@ -78,24 +78,34 @@ class IncrementalIngest:
         if stop_before_commit:
             return run
         self.spark.createDataFrame([(run,)], "run string").write.parquet(self._path("commits", run))
-        self.spark.read.parquet(self._path("commits", run)).count()
         category_counts_from(self.table(), self.taxonomy).write.parquet(new_version(self._path("category_counts")))
         return run
 
 
+def arrival_cutoffs(files: DataFrame, batches: int = 3) -> list:
+    """Up to ``batches`` crawl-quarter cutoffs splitting the files into arrival
+    batches (the distinct quarters are a handful of values)."""
+    quarters = [r[0] for r in files.select(F.date_trunc("quarter", "crawled_at").alias("q"))
+                .distinct().orderBy("q").collect()]
+    if not quarters:
+        return []
+    picks = {quarters[min(len(quarters) - 1, (i + 1) * len(quarters) // batches - 1)] for i in range(batches)}
+    return sorted(picks)
+
+
 def incremental_posting_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the crawl files in runs by crawl quarter, as they would arrive,
-    with one run stopped before its commit and redone, and a last run that
-    finds nothing new; returns the whole extracted table."""
+    """Ingest the crawl files in three arrival batches by crawl quarter, the
+    first run stopped before its commit and redone, then a last run that finds
+    nothing new; returns the whole extracted table."""
     vocab = Vocabulary.from_dataframe(tables.vocab_terms(spark, data_dir))
     files = tables.crawl_files(spark, data_dir)
     ingest = IncrementalIngest(spark, job_folder(spark, "incremental_posting_job", fresh=True), vocab,
                                tables.skill_categories(spark, data_dir))
     quarter = F.date_trunc("quarter", "crawled_at")
-    cutoffs = [r[0] for r in files.select(quarter.alias("q")).distinct().orderBy("q").collect()]
-    for i, cutoff in enumerate(cutoffs):
+    for i, cutoff in enumerate(arrival_cutoffs(files)):
         arrived = files.where(quarter <= F.lit(cutoff))
-        ingest.run(arrived, stop_before_commit=(i == 0))
+        if i == 0:
+            ingest.run(arrived, stop_before_commit=True)
         ingest.run(arrived)
     ingest.run(files)
     return ingest.table()
