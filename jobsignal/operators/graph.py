@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 5
 
 
 def undirected_edges(cooccurrence: DataFrame, min_weight: int = 1) -> DataFrame:
