@@ -13,7 +13,7 @@ from jobsignal.operators import taxonomy as tax
 from jobsignal.operators.history import latest_versions
 from jobsignal.plans import inputs
 from jobsignal.sinks.documents import json_documents
-from jobsignal.plans.tags import TAGGED_POSTINGS_CTE
+from jobsignal.plans.tags import EXTRACTED_CTE, TAGGED_POSTINGS_CTE
 from jobsignal.sources import tables
 
 # Reference SQL (DuckDB) for the demand queries; see TAGGED_POSTINGS_CTE.
@@ -62,6 +62,32 @@ cur AS (SELECT rid FROM (SELECT rid, row_number() OVER (PARTITION BY posting_id
 SELECT t.category, count(*) AS mentions
 FROM sk JOIN cur USING (rid) JOIN tax t USING (skill) GROUP BY t.category
 """
+FAMILY_COVERAGE_SQL = EXTRACTED_CTE + """
+SELECT field, covered, total, covered / total AS share FROM (
+  SELECT unnest(['frameworks', 'languages', 'design_patterns', 'skills', 'salary_buckets']) AS field,
+         unnest([count(*) FILTER (WHERE len(frameworks) > 0), count(*) FILTER (WHERE len(languages) > 0),
+                 count(*) FILTER (WHERE len(design_patterns) > 0), count(*) FILTER (WHERE len(skills) > 0),
+                 count(*) FILTER (WHERE len(salary_buckets) > 0)]) AS covered,
+         count(*) AS total
+  FROM ext)
+"""
+CATEGORY_SALARY_MATRIX_SQL = EXTRACTED_CTE + """,
+rc AS (SELECT DISTINCT ext.rid, t.category FROM ext, unnest(ext.skills) AS u(skill)
+       JOIN (SELECT DISTINCT skill, category FROM skill_categories) t ON t.skill = u.skill),
+rb AS (SELECT ext.rid, u.bucket FROM ext, unnest(ext.salary_buckets) AS u(bucket))
+SELECT rc.category, rb.bucket, count(*) AS postings FROM rc JOIN rb USING (rid) GROUP BY 1, 2
+"""
+SKILL_SALARY_PROFILE_SQL = EXTRACTED_CTE + """
+SELECT u.skill, count(*) AS postings, avg(list_min(ext.salary_buckets)) AS avg_low,
+       avg(list_max(ext.salary_buckets)) AS avg_high
+FROM ext, unnest(ext.skills) AS u(skill) WHERE len(ext.salary_buckets) > 0 GROUP BY u.skill
+"""
+TERM_SALARY_PROFILE_SQL = EXTRACTED_CTE + """
+SELECT h.family, h.term, count(*) AS postings, avg(list_min(ext.salary_buckets)) AS avg_low,
+       avg(list_max(ext.salary_buckets)) AS avg_high
+FROM ext JOIN hits h USING (rid)
+WHERE len(ext.salary_buckets) > 0 AND h.family IN ('frameworks', 'languages') GROUP BY h.family, h.term
+"""
 TAXONOMY_VALIDATION_SQL = """
 SELECT skill, count(*) AS copies, list(DISTINCT category ORDER BY category) AS categories,
        count(DISTINCT category) > 1 AS conflicting,

@@ -29,12 +29,12 @@ _EXTRACTS = "\n  UNION ALL ".join(
     f"SELECT rid, {num} AS pattern, regexp_extract_all(b, '{regex}', {group}, 'i') AS arr FROM p"
     for num, group, regex in SALARY_PATTERNS)
 
-SALARY_CTE = f"""
-WITH p AS (
-  SELECT row_number() OVER () AS rid, posting_id, crawled_at,
-         translate(nfc_normalize(coalesce(benefits, '')), '０１２３４５６７８９', '0123456789') AS b
-  FROM postings
-),
+# Normalised benefits as DuckDB can state them: NFC, full-width digits to ASCII.
+BENEFITS_SQL = "translate(nfc_normalize(coalesce(benefits, '')), '０１２３４５６７８９', '0123456789')"
+
+# The salary CTEs after a CTE p(rid, b, ...): mentions m, intervals iv,
+# buckets bk and each row's sorted distinct buckets pb.
+SALARY_CHAIN = f"""
 raw AS (
   {_EXTRACTS}
 ),
@@ -81,6 +81,11 @@ pb AS (
 )
 """
 
+SALARY_CTE = f"""
+WITH p AS (
+  SELECT row_number() OVER () AS rid, posting_id, crawled_at, {BENEFITS_SQL} AS b FROM postings
+),""" + SALARY_CHAIN
+
 SALARY_MENTIONS_SQL = SALARY_CTE + """
 SELECT p.posting_id, p.crawled_at, m.pattern, m.seq, m.mention FROM m JOIN p USING (rid)
 """

@@ -10,6 +10,12 @@ CASES = {
     "tag_skills": (tags.tag_skills, tags.TAG_SKILLS_SQL),
     "term_mentions": (tags.term_mentions, tags.TERM_MENTIONS_SQL),
     "untagged_postings": (tags.untagged_postings, tags.UNTAGGED_POSTINGS_SQL),
+    "extract_postings": (tags.extract_postings, tags.EXTRACT_POSTINGS_SQL),
+    "publish_postings": (tags.publish_postings, tags.PUBLISH_POSTINGS_SQL),
+    "family_coverage": (demand.family_coverage, demand.FAMILY_COVERAGE_SQL),
+    "category_salary_matrix": (demand.category_salary_matrix, demand.CATEGORY_SALARY_MATRIX_SQL),
+    "skill_salary_profile": (demand.skill_salary_profile, demand.SKILL_SALARY_PROFILE_SQL),
+    "term_salary_profile": (demand.term_salary_profile, demand.TERM_SALARY_PROFILE_SQL),
     "vocabulary_validation": (tags.vocabulary_validation, tags.VOCABULARY_VALIDATION_SQL),
     "salary_mentions": (salaries.salary_mentions, salaries.SALARY_MENTIONS_SQL),
     "salary_usd_amounts": (salaries.salary_usd_amounts, salaries.SALARY_USD_AMOUNTS_SQL),
