@@ -8,6 +8,7 @@ from jobsignal.operators import companies as comp
 from jobsignal.operators import history, tagging, trends
 from jobsignal.operators import salary as sal
 from jobsignal.plans import inputs
+from jobsignal.plans.salaries import salary_cte
 from jobsignal.plans.tags import TAGGED_POSTINGS_CTE, tagged_cte
 from jobsignal.sources import tables
 
@@ -73,6 +74,36 @@ SELECT CAST(row_number() OVER (ORDER BY postings DESC, company_key) AS INTEGER)
 FROM c ORDER BY postings DESC, company_key LIMIT 20
 """
 
+_DISTINCT_BUCKETS = salary_cte("(SELECT DISTINCT * FROM postings)") + """,
+rb AS (SELECT p.rid, p.posting_id, p.crawled_at, p.company,
+              CAST(coalesce(pb.bl, []::BIGINT[]) AS INTEGER[]) AS buckets FROM p LEFT JOIN pb USING (rid))
+"""
+
+MONTHLY_SALARY_DISTRIBUTION_SQL = _DISTINCT_BUCKETS + """
+SELECT CAST(date_trunc('month', timezone('UTC', rb.crawled_at)) AS DATE) AS month, CAST(u.bucket AS INTEGER) AS bucket,
+       count(*) AS postings
+FROM rb, unnest(rb.buckets) AS u(bucket) GROUP BY 1, 2
+"""
+
+POSTING_SALARY_CHANGES_SQL = _DISTINCT_BUCKETS + """
+SELECT posting_id, from_crawled_at, to_crawled_at, old_buckets, new_buckets FROM (
+  SELECT posting_id, crawled_at AS to_crawled_at, buckets AS new_buckets,
+         lag(crawled_at) OVER (PARTITION BY posting_id ORDER BY crawled_at) AS from_crawled_at,
+         lag(buckets) OVER (PARTITION BY posting_id ORDER BY crawled_at) AS old_buckets
+  FROM rb)
+WHERE from_crawled_at IS NOT NULL AND old_buckets <> new_buckets
+"""
+
+COMPANY_SALARY_SUMMARY_SQL = _DISTINCT_BUCKETS + """,
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY crawled_at DESC) AS rn FROM rb)
+        WHERE rn = 1),
+k AS (SELECT lower(trim(company, ' \t\n\r')) AS company_key, buckets FROM cur)
+SELECT company_key, count(*) AS postings, count(*) FILTER (WHERE len(buckets) > 0) AS with_salary,
+       CAST(min(list_min(buckets)) FILTER (WHERE len(buckets) > 0) AS INTEGER) AS min_bucket,
+       CAST(max(list_max(buckets)) FILTER (WHERE len(buckets) > 0) AS INTEGER) AS max_bucket
+FROM k WHERE company_key IS NOT NULL AND company_key <> '' GROUP BY company_key
+"""
+
 EMPLOYER_MONTHLY_POSTINGS_SQL = """
 WITH k AS (SELECT lower(trim(company, ' \t\n\r')) AS company_key,
                   CAST(date_trunc('month', timezone('UTC', crawled_at)) AS DATE) AS month, posting_id

@@ -81,11 +81,16 @@ pb AS (
 )
 """
 
-SALARY_CTE = f"""
+def salary_cte(source: str = "postings") -> str:
+    """CTE p (numbered rows of ``source`` with normalised benefits b) and the salary chain."""
+    return f"""
 WITH p AS (
-  SELECT row_number() OVER () AS rid, posting_id, crawled_at, {BENEFITS_SQL} AS b FROM postings
+  SELECT row_number() OVER () AS rid, posting_id, crawled_at, company, {BENEFITS_SQL} AS b FROM {source}
 ),""" + SALARY_CHAIN
 
+
+SALARY_CTE = salary_cte()
+
 SALARY_MENTIONS_SQL = SALARY_CTE + """
 SELECT p.posting_id, p.crawled_at, m.pattern, m.seq, m.mention FROM m JOIN p USING (rid)
 """

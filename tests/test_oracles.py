@@ -1,6 +1,6 @@
 import pytest
 
-from jobsignal.plans import demand, history, salaries, tags
+from jobsignal.plans import demand, export, history, salaries, tags
 from tests.oracle import compare
 
 CASES = {
@@ -50,6 +50,10 @@ CASES = {
     "company_posting_counts": (history.company_posting_counts, history.COMPANY_POSTING_COUNTS_SQL),
     "company_skill_profile": (history.company_skill_profile, history.COMPANY_SKILL_PROFILE_SQL),
     "employer_monthly_postings": (history.employer_monthly_postings, history.EMPLOYER_MONTHLY_POSTINGS_SQL),
+    "monthly_salary_distribution": (history.monthly_salary_distribution, history.MONTHLY_SALARY_DISTRIBUTION_SQL),
+    "posting_salary_changes": (history.posting_salary_changes, history.POSTING_SALARY_CHANGES_SQL),
+    "company_salary_summary": (history.company_salary_summary, history.COMPANY_SALARY_SUMMARY_SQL),
+    "json_sink": (export.json_sink, tags.EXTRACT_POSTINGS_SQL),
 }
 
 
