@@ -88,6 +88,14 @@ SELECT h.family, h.term, count(*) AS postings, avg(list_min(ext.salary_buckets))
 FROM ext JOIN hits h USING (rid)
 WHERE len(ext.salary_buckets) > 0 AND h.family IN ('frameworks', 'languages') GROUP BY h.family, h.term
 """
+CATEGORY_DOCUMENTS_SQL = _SKILL_HITS + """
+SELECT category, CAST(json_object('category', category, 'mentions', CAST(sum(postings) AS BIGINT)) AS VARCHAR)
+         AS document
+FROM labelled WHERE category IS NOT NULL GROUP BY category
+"""
+SKILL_DOCUMENTS_SQL = _SKILL_HITS + """
+SELECT skill, CAST(json_object('skill', skill, 'postings', postings) AS VARCHAR) AS document FROM counts
+"""
 TAXONOMY_VALIDATION_SQL = """
 SELECT skill, count(*) AS copies, list(DISTINCT category ORDER BY category) AS categories,
        count(DISTINCT category) > 1 AS conflicting,

@@ -40,6 +40,8 @@ CASES = {
     "language_framework_pairs": (demand.language_framework_pairs, demand.LANGUAGE_FRAMEWORK_PAIRS_SQL),
     "current_category_counts": (demand.current_category_counts, demand.CURRENT_CATEGORY_COUNTS_SQL),
     "taxonomy_validation": (demand.taxonomy_validation, demand.TAXONOMY_VALIDATION_SQL),
+    "category_documents": (demand.category_documents, demand.CATEGORY_DOCUMENTS_SQL),
+    "skill_documents": (demand.skill_documents, demand.SKILL_DOCUMENTS_SQL),
     "distinct_postings": (history.distinct_postings, history.DISTINCT_POSTINGS_SQL),
     "posting_lifetimes": (history.posting_lifetimes, history.POSTING_LIFETIMES_SQL),
     "late_arrivals": (history.late_arrivals, history.LATE_ARRIVALS_SQL),
