@@ -11,12 +11,23 @@ from jobsignal.operators.extract import EXTRACTED_SCHEMA, publish_postings
 from jobsignal.plans import inputs
 from jobsignal.plans.history import current_postings
 from jobsignal.plans.insight_job import CATEGORY_INDEX, POSTINGS_INDEX, folder_for
+from jobsignal.plans.tags import EXTRACTED_CTE
 from jobsignal.sinks import documents as docs
 from jobsignal.sinks.json_files import read_json_lines, write_json_lines
 from jobsignal.sinks.versions import new_version
 from jobsignal.sources import tables
 from jobsignal.sources.crawl_json import scan_json_content
 
+# Reference SQL (DuckDB) for the published documents.
+JSON_DOCUMENTS_SQL = EXTRACTED_CTE + """
+SELECT posting_id, CAST(json_object(
+  'posting_id', posting_id,
+  'crawled_at', strftime(timezone('UTC', crawled_at), '%Y-%m-%dT%H:%M:%S.%fZ'),
+  'company', company, 'frameworks', frameworks, 'languages', languages,
+  'design_patterns', design_patterns, 'salary_buckets', salary_buckets) AS VARCHAR) AS document
+FROM ext
+"""
+
 PUBLISHED_COLUMNS = ["posting_id", "crawled_at", "company", "frameworks", "languages", "design_patterns",
                      "salary_buckets"]
 

@@ -56,6 +56,7 @@ CASES = {
     "posting_salary_changes": (history.posting_salary_changes, history.POSTING_SALARY_CHANGES_SQL),
     "company_salary_summary": (history.company_salary_summary, history.COMPANY_SALARY_SUMMARY_SQL),
     "json_sink": (export.json_sink, tags.EXTRACT_POSTINGS_SQL),
+    "json_documents": (export.json_documents, export.JSON_DOCUMENTS_SQL),
 }
 
 
