@@ -38,8 +38,8 @@ from jobsignal.llm.common import column, free_name, text_or_empty, with_computed
 from jobsignal.llm.components import connected_components
 
 SAMPLE = 50_000  # fingerprints a tree is built from, at most
-SHARD = 1_500  # distinct fingerprints a shard is meant to own
-BLOCK = 6_000  # fingerprints a cell takes from a shard, at most
+SHARD = 2_000  # distinct fingerprints a shard is meant to own
+BLOCK = 40_000  # fingerprints a cell takes from a shard, at most
 
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 _LANES = np.uint64(0x0101010101010101)
