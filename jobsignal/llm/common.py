@@ -35,6 +35,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def id_key(value: Column) -> Column:
+    """An id as text that is never NULL, so that ids join and group with plain equality."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 

@@ -19,11 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsignal.llm.common import ASCII_LOWER, ASCII_UPPER, column, free_name, text_or_empty
+from jobsignal.llm.common import ASCII_LOWER, ASCII_UPPER, column, free_name, id_key, text_or_empty
 
 
 def sha256_hex(text: Column) -> Column:
-    return F.sha2(text.cast("binary"), 256)
+    return F.coalesce(F.sha2(text.cast("binary"), 256), F.lit(""))  # never NULL, which spares a filter that hashes again
 
 
 def _salts(df: DataFrame, salts: int | None) -> int:
@@ -45,13 +45,11 @@ def text_groups(docs: DataFrame, id_col="doc_id", text_col="text", salts: int |
                                                            F.count(F.lit(1)).alias("part_size"))
     by_digest = Window.partitionBy("digest").orderBy("content")
     by_text = Window.partitionBy("digest", "content")
+    clash = F.raise_error(F.lit("two different texts share a digest"))
     return (parts.withColumn("text_no", F.dense_rank().over(by_digest))
-            .select("digest", "salt", "text_no", F.max("part_winner").over(by_text).alias("keep_id"),
-                    F.sum("part_size").over(by_text).alias("group_size"))
-            .select("digest", "salt", "keep_id",
-                    F.when(F.col("text_no") == 1, F.col("group_size"))
-                    .otherwise(F.raise_error(F.lit("two different texts share a digest")).cast("long"))
-                    .alias("group_size")))
+            .withColumn("keep_id", F.max("part_winner").over(by_text))
+            .select("digest", "salt", F.when(F.col("text_no") == 1, F.col("keep_id")).otherwise(clash.cast(parts.schema["part_winner"].dataType)).alias("keep_id"),
+                    F.sum("part_size").over(by_text).alias("group_size")))
 
 
 def exact_duplicates(docs: DataFrame, id_col="doc_id", text_col="text", salts: int | None = None,
@@ -85,7 +83,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col="doc_id", text_col="text", sal
     groups = text_groups(docs, id_col, text_col, salts)
     keyed = docs.select(F.struct(*[column(c) for c in docs.columns]).alias(row),
                         column(id_col).alias("id"), *_keys(docs, id_col, text_col, salts, sha256_hex)).drop("content")
-    first = Window.partitionBy("digest", "salt").orderBy(F.xxhash64(row))
-    return (keyed.join(groups, ["digest", "salt"]).where(F.col("id").eqNullSafe(F.col("keep_id")))
-            .withColumn("place", F.row_number().over(first)).where("place = 1")
+    tied = Window.partitionBy("digest", "salt", "who").orderBy(F.xxhash64(row))
+    stays = groups.select("digest", "salt", id_key(F.col("keep_id")).alias("who"))
+    return (keyed.withColumn("who", id_key(F.col("id"))).join(stays, ["digest", "salt", "who"])
+            .withColumn("place", F.row_number().over(tied)).where("place = 1")
             .select(*[F.col(row).getField(c).alias(c) for c in docs.columns]))

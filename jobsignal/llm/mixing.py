@@ -20,7 +20,7 @@ from math import gcd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsignal.llm.common import column, free_name
+from jobsignal.llm.common import column, free_name, id_key
 
 MAX_SOURCES = 5_000  # weights are a setting somebody states; more sources than this is a mistake
 
@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int =
     # are numbered within hash buckets, and buckets start where the ones
     # before them end.
     buckets = buckets or max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    source = F.coalesce(F.concat(F.lit("="), column(source_col).cast("string")), F.lit(""))
+    source = id_key(column(source_col))
     shuffled = F.xxhash64(column(id_col))
     bucket = F.pmod(shuffled, F.lit(buckets)).alias("bucket")
     row = free_name(docs, "row")

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsignal.llm.common import column, free_name, text_or_empty, with_computed, written
+from jobsignal.llm.common import column, free_name, id_key, text_or_empty, with_computed, written
 from jobsignal.llm.components import connected_components
 
 SAMPLE = 50_000  # fingerprints a tree is built from, at most
@@ -233,10 +233,8 @@ def drop_near_duplicates(docs: DataFrame, id_col="doc_id", text_col="text", word
     mark, row = free_name(docs, "mark"), free_name(docs, "row")
     marked = written(with_fingerprint(docs, text_col, mark, words), "simhash_rows")
     groups = marked_groups(marked.select(column(id_col).alias("id"), column(mark).alias("mark")), max_bits)
-    stays = groups.select("first").distinct().select("first.id", "first.mark")
-    rows = marked.select(F.struct(*[column(c) for c in docs.columns]).alias(row), column(id_col).alias("id"), column(mark).alias("mark"))
-    stays = stays.select(F.col("id").alias("keep"), "mark")
-    tied = Window.partitionBy("mark").orderBy(F.xxhash64(row))
-    return (rows.join(stays, "mark").where(F.col("id").eqNullSafe(F.col("keep")))
-            .withColumn("place", F.row_number().over(tied)).where("place = 1")
+    stays = groups.select("first").distinct().select("first.mark", id_key(F.col("first.id")).alias("who"))
+    rows = marked.select(F.struct(*[column(c) for c in docs.columns]).alias(row), column(mark).alias("mark"), id_key(column(id_col)).alias("who"))
+    tied = Window.partitionBy("mark", "who").orderBy(F.xxhash64(row))
+    return (rows.join(stays, ["mark", "who"]).withColumn("place", F.row_number().over(tied)).where("place = 1")
             .select(*[F.col(row).getField(c).alias(c) for c in docs.columns]))
