@@ -7,12 +7,6 @@ from dataclasses import dataclass
 # Families of the term vocabulary, in the order the extracted table lists them.
 FAMILIES = ("frameworks", "languages", "design_patterns", "skills")
 
-# Largest vocabulary or taxonomy the taggers will inline into one projection.
-# Both are configuration tables of fixed size; a larger one is rejected rather
-# than silently collected to the driver.
-MAX_VOCABULARY_TERMS = 5_000
-MAX_TAXONOMY_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class SalarySettings:

@@ -133,7 +133,7 @@ def dong_millions(m: Column) -> Column:
     """
     expanded = F.regexp_replace(_trim_space(m), "|".join(MILLION_WORDS), "000000")
     digits = F.regexp_replace(expanded, r"[., ]", "")
-    return F.floor(_digits_to_long(digits) / F.lit(1_000_000)).cast("bigint")
+    return F.call_function("div", _digits_to_long(digits), F.lit(1_000_000))
 
 
 def _range_start(part: Column) -> Column:

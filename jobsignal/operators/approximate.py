@@ -44,13 +44,15 @@ def top_skills(exploded: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("estimate"), F.asc("skill")).limit(k)
 
 
-def bernoulli_sample(df: DataFrame, fraction: float = 0.1, seed: int = 20_260_101) -> DataFrame:
-    """Each row kept independently with probability ``fraction``.
+def hash_sample(df: DataFrame, fraction: float = 0.1, seed: int = 20_260_101) -> DataFrame:
+    """Rows whose seeded hash over all columns falls in the first ``fraction`` of its range.
 
-    A seeded per-partition generator: for a fixed input layout reruns keep the
-    same rows. Sample before expensive work, so it runs on the kept rows only.
+    The choice depends on the row alone, so reruns keep the same rows on any
+    cluster and file layout; exact copies of a row are kept or left together.
+    Sample before expensive work, so it runs on the kept rows only.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(1_000_000))
+    return df.where(place < round(fraction * 1_000_000))
 
 
 def scaled_bucket_counts(sampled_buckets: DataFrame, fraction: float = 0.1) -> DataFrame:

@@ -54,8 +54,8 @@ def pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         delta = (ranks.join(prev.withColumnRenamed("rank", "_prev"), "skill")
                  .agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
         if delta is not None and delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {done} iterations")
 
 
 def connected_components(nodes: DataFrame, cooccurrence: DataFrame, min_weight: int) -> DataFrame:

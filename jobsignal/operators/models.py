@@ -9,9 +9,11 @@ centres and coefficients, whose size is bounded by the vocabulary.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Word2Vec
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,16 +74,25 @@ def salary_band_scores(current: DataFrame, threshold: int = 20) -> DataFrame:
 def demand_forecast(skills: DataFrame) -> DataFrame:
     """Next month's postings per skill from a least-squares line over its monthly counts.
 
-    Every month from the first to the last crawl month is a point, months
+    Every complete month from the first crawl month on is a point; the month of
+    the latest crawl counts only if that crawl was on its last day. Months
     without a mention counting as 0. With those zeros, n, sum(x) and sum(x^2)
     depend only on the span of months, so the fit needs just sum(y) and
     sum(x*y) per skill: one aggregation over the (skill, month) counts, with
     no grid of empty months.
     """
     month = cal.month_start("crawled_at")
+    # The span comes from the crawl times alone, so the tagger does not run for it.
+    earliest, latest = skills.agg(F.min("crawled_at").cast("date"), F.max("crawled_at").cast("date")).first()
+    if earliest is None:
+        first = last = None
+    else:
+        first, last = earliest.replace(day=1), latest.replace(day=1)
+        if (latest + timedelta(days=1)).month == latest.month and last > first:
+            last = (last - timedelta(days=1)).replace(day=1)
+        skills = skills.where(month <= F.lit(last))
     monthly = (explode_elements(skills.select(month.alias("month"), "skills"), "skills", "skill", keep=["month"])
                .groupBy("skill", "month").agg(F.count(F.lit(1)).alias("postings")))
-    first, last = skills.agg(F.min(month), F.max(month)).first()
     if first is None:
         return skills.sparkSession.createDataFrame(
             [], "skill string, month date, history_months bigint, last_postings bigint, trend double, "
@@ -102,28 +113,30 @@ def demand_forecast(skills: DataFrame) -> DataFrame:
         F.greatest(F.lit(0.0), intercept + slope * F.lit(float(n))).cast("double").alias("forecast"))
 
 
-def skill_embeddings(skills: DataFrame, cooccurrence: DataFrame, size: int = 16, seed: int = 7,
-                     neighbours: int = 5) -> DataFrame:
-    """Word2Vec vectors learnt from skill sets; each skill's nearest co-occurring skills.
+def skill_embeddings(cooccurrence: DataFrame, neighbours: int = 5) -> DataFrame:
+    """Each skill's nearest co-occurring skills by the cosine of their co-occurrence vectors.
 
-    A posting's skill set is one sentence with a window wide enough to span
-    it. Candidate neighbours are the skills it co-occurs with (an equi-join
-    on the co-occurrence pairs), ranked by cosine similarity.
+    A skill's vector holds, for every skill, how much more often the two occur
+    together than by chance (positive pointwise mutual information). It comes
+    from counts that the vocabulary bounds, whatever the number of postings.
     """
-    sentences = skills.where(F.size("skills") >= 2).select(F.col("skills").alias("_s"))
-    model = Word2Vec(vectorSize=size, windowSize=100, minCount=1, seed=seed, maxIter=5,
-                     inputCol="_s", outputCol="_v").fit(sentences)
-    vectors = model.getVectors().select(F.col("word").alias("skill"), vector_to_array("vector").alias("vec"))
-    pairs = (cooccurrence.select(F.col("skill_a").alias("skill"), F.col("skill_b").alias("neighbour"))
-             .unionByName(cooccurrence.select(F.col("skill_b").alias("skill"), F.col("skill_a").alias("neighbour"))))
-    a = vectors
-    b = vectors.select(F.col("skill").alias("neighbour"), F.col("vec").alias("nvec"))
-
-    def dot(u, v):
-        return F.aggregate(F.zip_with(u, v, lambda p, q: p * q), F.lit(0.0), lambda acc, t: acc + t)
-
-    cos = dot(F.col("vec"), F.col("nvec")) / F.sqrt(dot(F.col("vec"), F.col("vec")) * dot(F.col("nvec"), F.col("nvec")))
-    scored = pairs.join(a, "skill").join(b, "neighbour").select("skill", "neighbour", cos.alias("similarity"))
+    both = (cooccurrence.select(F.col("skill_a").alias("skill"), F.col("skill_b").alias("other"), "postings")
+            .unionByName(cooccurrence.select(F.col("skill_b").alias("skill"), F.col("skill_a").alias("other"), "postings"))
+            .checkpoint())
+    total = F.lit(both.agg(F.sum("postings")).first()[0])
+    each = both.groupBy("skill").agg(F.sum("postings").alias("n"))
+    chance = F.col("n") * F.col("other_n") / total
+    weighted = (both.join(each, "skill").join(each.select(F.col("skill").alias("other"), F.col("n").alias("other_n")), "other")
+                .select("skill", "other", F.greatest(F.lit(0.0), F.log(F.col("postings") / chance)).alias("w")))
+    # A skill goes with itself at least as much as with any other, which also keeps every vector above zero.
+    itself = weighted.groupBy("skill").agg(F.greatest(F.lit(1.0), F.max("w")).alias("w")).select("skill", F.col("skill").alias("other"), "w")
+    vectors = weighted.unionByName(itself).checkpoint()
+    size = vectors.groupBy("skill").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"))
+    other = vectors.select(F.col("skill").alias("neighbour"), "other", F.col("w").alias("v"))
+    dots = vectors.join(other, "other").groupBy("skill", "neighbour").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    scored = (dots.join(both.select("skill", F.col("other").alias("neighbour")), ["skill", "neighbour"]).join(size, "skill")
+              .join(size.select(F.col("skill").alias("neighbour"), F.col("size").alias("other_size")), "neighbour")
+              .select("skill", "neighbour", (F.col("dot") / (F.col("size") * F.col("other_size"))).alias("similarity")))
     order = Window.partitionBy("skill").orderBy(F.desc("similarity"), F.asc("neighbour"))
     return (scored.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= neighbours).select("skill", "rank", "neighbour", "similarity"))

@@ -28,7 +28,7 @@ TEXT_COLUMN = "_tag_text"
 
 def term_hit(text: Column, term: Term) -> Column:
     if term.is_regex:
-        return text.rlike(REGEX_FLAGS + term.term)
+        return text.rlike("(?s)" + REGEX_FLAGS + term.term)  # "." matches line breaks too
     return text.contains(F.lower(F.lit(term.term)))
 
 

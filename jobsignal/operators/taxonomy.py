@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsignal.config import MAX_TAXONOMY_ROWS
 
 
 class ConflictingTaxonomyError(ValueError):
@@ -46,26 +45,19 @@ def check_taxonomy(taxonomy: DataFrame) -> DataFrame:
     return distinct_rows
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_TAXONOMY_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven small; else leave the plan alone."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def label(df: DataFrame, taxonomy: DataFrame, skill_col: str = "skill") -> DataFrame:
     """Left-join the category of each row's skill; a miss gives NULL."""
-    lookup = small_side(check_taxonomy(taxonomy)).withColumnRenamed("skill", skill_col)
+    lookup = check_taxonomy(taxonomy).withColumnRenamed("skill", skill_col)
     return df.join(lookup, skill_col, "left")
 
 
-def category_map(taxonomy: DataFrame, max_rows: int = MAX_TAXONOMY_ROWS) -> Column:
+def category_map(taxonomy: DataFrame) -> Column:
     """The taxonomy as a map literal, for in-row lookups over skill arrays.
 
-    Read on the driver behind a hard size check, like the vocabulary.
+    The taxonomy is a configuration table of fixed size, read on the driver
+    like the vocabulary.
     """
-    rows = check_taxonomy(taxonomy).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"taxonomy holds more than {max_rows} rows; it cannot be inlined")
+    rows = check_taxonomy(taxonomy).collect()
     if not rows:
         return F.create_map().cast("map<string,string>")
     pairs = []

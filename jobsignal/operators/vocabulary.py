@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsignal.config import FAMILIES, MAX_VOCABULARY_TERMS
+from jobsignal.config import FAMILIES
 
 
 @dataclass(frozen=True)
@@ -44,16 +44,12 @@ class Vocabulary:
         self._by_family = {k: tuple(v) for k, v in by_family.items()}
 
     @classmethod
-    def from_dataframe(cls, vocab: DataFrame, max_terms: int = MAX_VOCABULARY_TERMS) -> "Vocabulary":
+    def from_dataframe(cls, vocab: DataFrame) -> "Vocabulary":
         rows = (
             vocab.select("family", "ord", "term", "is_regex",
                          (~F.col("is_regex") | regex_compiles("term")).alias("usable"))
-            .limit(max_terms + 1)
-            .collect()
+            .collect()  # a configuration table of fixed size
         )
-        if len(rows) > max_terms:
-            raise ValueError(f"vocabulary holds more than {max_terms} terms; "
-                             "it is inlined into the tagging projection")
         return cls(Term(r.family, int(r.ord), r.term, bool(r.is_regex)) for r in rows if r.usable)
 
     def family(self, family: str) -> tuple[Term, ...]:

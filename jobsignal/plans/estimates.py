@@ -23,5 +23,5 @@ def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_salary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    sample = approx.bernoulli_sample(tables.postings(spark, data_dir).select("benefits"))
+    sample = approx.hash_sample(tables.postings(spark, data_dir).select("posting_id", "crawled_at", "benefits"))
     return approx.scaled_bucket_counts(sal.salary_buckets(sample, keep=()))

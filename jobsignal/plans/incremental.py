@@ -27,7 +27,6 @@ from jobsignal.operators.vocabulary import Vocabulary
 from jobsignal.operators.demand import category_counts_from
 from jobsignal.plans.insight_job import EXTRACTED_FILE_SCHEMA, extract_files
 from jobsignal.session import job_folder, path_exists
-from jobsignal.sinks.versions import latest_version, new_version
 from jobsignal.sources import tables
 
 
@@ -51,16 +50,16 @@ class IncrementalIngest:
             return self.spark.createDataFrame([], "file_path string")
         return self.spark.read.parquet(self._path("files")).where(F.col("run").isin(runs)).select("file_path")
 
-    def table(self) -> DataFrame:
-        """Every committed extracted row."""
-        runs = self.committed_runs()
+    def table(self, also: tuple[str, ...] = ()) -> DataFrame:
+        """Every committed extracted row, and those of the runs in ``also``."""
+        runs = [*self.committed_runs(), *also]
         if not runs:
             return self.spark.createDataFrame([], EXTRACTED_FILE_SCHEMA)
         return self.spark.read.parquet(self._path("rows")).where(F.col("run").isin(runs)).drop("run")
 
     def category_counts(self) -> DataFrame:
         """Category counts as of the newest committed run."""
-        return self.spark.read.parquet(latest_version(self.spark, self._path("category_counts")))
+        return self.spark.read.parquet(self._path("category_counts", self.committed_runs()[-1]))
 
     def run(self, files: DataFrame, stop_before_commit: bool = False) -> str | None:
         """Process the new files among ``files``; returns the run id, or None if none was new.
@@ -77,8 +76,9 @@ class IncrementalIngest:
         extract_files(todo, self.vocab, self.settings).write.parquet(self._path("rows", run))
         if stop_before_commit:
             return run
+        # Counts first: they belong to the run and are read through its commit, so a stop in between leaves both as they were.
+        category_counts_from(self.table(also=(run,)), self.taxonomy).write.parquet(self._path("category_counts", run))
         self.spark.createDataFrame([(run,)], "run string").write.parquet(self._path("commits", run))
-        category_counts_from(self.table(), self.taxonomy).write.parquet(new_version(self._path("category_counts")))
         return run
 
 

@@ -42,8 +42,12 @@ def folder_for(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def extract_files(files: DataFrame, vocab: Vocabulary, settings: SalarySettings = DEFAULT_SALARY) -> DataFrame:
-    """Records of crawl files (one row per file) tagged and bucketed; file_path kept."""
-    records = scan_json_content(files.select("file_path", "content"))
+    """Records of crawl files tagged and bucketed; file_path kept.
+
+    ``files`` holds one row per file with its content, or the records that
+    ``read_posting_files`` has read from real files.
+    """
+    records = scan_json_content(files.select("file_path", "content")) if "content" in files.columns else files
     return extract_postings(records, vocab, settings, keep=("file_path", "company"))
 
 

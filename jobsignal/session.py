@@ -63,9 +63,10 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """A folder for one job's outputs under the work root.
 
     ``fresh`` gives a new folder per call (for runs that must not see earlier
-    state); otherwise the same folder each time, so reruns replace outputs.
+    state); otherwise the same folder throughout the application, so a job
+    that runs again replaces its outputs.
     """
-    base = f"{work_root(spark)}/jobsignal/{name}"
+    base = f"{work_root(spark)}/jobsignal/{spark.sparkContext.applicationId}/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 

@@ -1,8 +1,7 @@
 """JSON Lines folders: one JSON object per row, one row per line, UTF-8.
 
-Each write is a new version of the folder (``jobsignal.sinks.versions``) and
-readers see the newest complete one, so a second write replaces the first for
-readers without deleting anything. NULL fields are left out of an object and
+A second write of the same run replaces the first (``sinks.versions.save_mode``),
+so any reader of the folder finds one copy. NULL fields are left out of an object and
 read back as NULL; empty arrays stay []; timestamps are written in UTC with
 microseconds, so a read-back under the same schema returns the rows unchanged.
 """
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsignal.sinks.versions import latest_version, new_version
+from jobsignal.sinks.versions import save_mode
 
 JSON_OPTIONS = {
     "timeZone": "UTC",
@@ -20,14 +19,10 @@ JSON_OPTIONS = {
 }
 
 
-def write_json_lines(df: DataFrame, path: str) -> str:
-    """Write a new version of the folder; returns the version folder."""
-    version = new_version(path)
-    df.write.options(**JSON_OPTIONS).json(version)
-    return version
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """Write the folder, replacing what this run wrote there before."""
+    df.write.mode(save_mode(df.sparkSession, path)).options(**JSON_OPTIONS).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest complete version of the folder."""
-    return (spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", False)
-            .json(latest_version(spark, path)))
+    return spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", False).json(path)

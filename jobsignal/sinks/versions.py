@@ -1,6 +1,7 @@
-"""Versioned output folders.
+"""Output folders: replaced within a run, or versioned.
 
-Jobs never delete earlier output. Each write of an output goes to a new
+Result folders hold one copy, which a second write of the same run replaces.
+Tables that later runs extend are versioned instead: each write goes to a new
 folder ``<path>/version=<id>``, ids growing with time; Spark's committer marks
 a complete write with ``_SUCCESS``, and readers take the newest complete
 version. A rerun therefore replaces what readers see, a write stopped
@@ -24,6 +25,24 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(sc._jsc.hadoopConfiguration())
 
 
+_made: set[tuple[str, str]] = set()
+
+
+def save_mode(spark: SparkSession, path: str) -> str:
+    """The save mode that makes a write to ``path`` replace what this run wrote there before.
+
+    A folder that this run did not make is never overwritten: writing to one
+    that exists already fails.
+    """
+    p, fs = _fs(spark, path)
+    made = (spark.sparkContext.applicationId, str(p))
+    if made in _made:
+        return "overwrite"
+    if not fs.exists(p):
+        _made.add(made)
+    return "errorifexists"
+
+
 def new_version(path: str) -> str:
     """A fresh version folder under ``path``; later calls sort after earlier ones."""
     return f"{path.rstrip('/')}/{PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

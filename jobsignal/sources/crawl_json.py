@@ -69,4 +69,6 @@ def scan_json_content(files: DataFrame, content="content", keep=("file_path",),
     if mode == "PERMISSIVE":
         null_record = F.array(F.struct(*[F.lit(None).cast("string").alias(k) for k, _ in JSON_FIELDS]))
         parsed = parsed.select(*keep, F.coalesce("_rs", null_record).alias("_rs"))
-    return parsed.select(*keep, F.explode("_rs").alias("_r")).select(*keep, *_renamed(F.col("_r")))
+    # A plain explode would make Spark infer a size filter and parse every file twice.
+    records = parsed.select(*keep, F.posexplode_outer("_rs").alias("_i", "_r")).where(F.col("_i").isNotNull())
+    return records.select(*keep, *_renamed(F.col("_r")))

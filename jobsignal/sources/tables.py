@@ -36,16 +36,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+# Session setting: how many partitions landing scans are dealt into for per-row
+# work such as tagging. Unset by default, which leaves scans as they are.
+SCAN_PARTITIONS = "spark.jobsignal.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+    """Deal a scan into the number of partitions the session asks for, if it does.
 
-    A Parquet row group is the smallest unit a scan can split, so a landing
-    table written as a few large row groups would run its tagging on a few
-    cores. A landing folder of many files already yields enough tasks and is
-    left as it is, with no extra shuffle.
+    A Parquet row group is the smallest unit a scan can split, so this helps
+    tables written as a few large row groups. A landing folder of many files
+    needs no setting and gets no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def postings(spark: SparkSession, data_dir: str, heavy: bool = True) -> DataFrame:

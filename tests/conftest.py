@@ -7,7 +7,8 @@ from jobsignal.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", app_name="jobsignal-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="jobsignal-tests", shuffle_partitions=4,
+                            extra={"spark.jobsignal.scanPartitions": "4"})
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         folder = str(tmp_path_factory.mktemp("checkpoints"))
         session.sparkContext.setCheckpointDir(folder)

@@ -1,6 +1,7 @@
 """Graph, mining, estimate and model queries against brute-force versions
 computed in Python from the same tagged rows."""
 
+import datetime as dt
 import itertools
 import math
 from collections import Counter, defaultdict
@@ -9,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobsignal.operators import models
+from jobsignal.operators.approximate import hash_sample
 from jobsignal.operators import history, tagging
 from jobsignal.plans import estimates, inputs, insights, modelling
 from jobsignal.plans import history as history_plans
@@ -137,11 +140,15 @@ def test_forecast_matches_least_squares(spark, sf_medium, skill_rows):
         seen.add((pid, ts))
         for s in skills:
             months[s][(ts.year, ts.month)] += 1
-    all_months = sorted({m for c in months.values() for m in c})
+    latest = max(ts for _, ts in seen)
+    cut_short = (latest + dt.timedelta(days=1)).month == latest.month
+    all_months = sorted({m for c in months.values() for m in c} - ({(latest.year, latest.month)} if cut_short else set()))
     first, last = all_months[0], all_months[-1]
     span = (last[0] - first[0]) * 12 + last[1] - first[1] + 1
     got = {r.skill: r for r in modelling.skill_demand_forecast(spark, sf_medium).collect()}
     for s, c in months.items():
+        if not set(c) & set(all_months):
+            continue
         x = np.arange(span, dtype=float)
         y = np.array([c.get(((first[0] * 12 + first[1] - 1 + i) // 12, (first[1] - 1 + i) % 12 + 1), 0)
                       for i in range(span)], dtype=float)
@@ -149,6 +156,27 @@ def test_forecast_matches_least_squares(spark, sf_medium, skill_rows):
         assert math.isclose(got[s].forecast, max(0.0, intercept + slope * span), abs_tol=1e-6)
 
 
+def test_forecast_ignores_a_month_cut_short(spark):
+    """Made-up series: ten postings a month, then one on the first day of the next."""
+    rows = [(dt.datetime(2026, m, d), ["Go"]) for m in (1, 2, 3) for d in range(1, 11)] + [(dt.datetime(2026, 4, 1), ["Go"])]
+    got = models.demand_forecast(spark.createDataFrame(rows, "crawled_at timestamp, skills array<string>")).first()
+    assert (got.month, got.history_months, got.last_postings) == (dt.date(2026, 4, 1), 3, 10)
+    assert math.isclose(got.forecast, 10) and math.isclose(got.trend, 0, abs_tol=1e-9)
+
+
+def test_skills_used_alike_are_neighbours(spark):
+    """Made-up counts: a and b share their company, c and d theirs."""
+    pairs = [("a", "b", 50), ("a", "x", 40), ("b", "x", 40), ("c", "d", 50), ("c", "y", 40), ("d", "y", 40), ("a", "c", 1)]
+    got = {r.skill: r for r in models.skill_embeddings(spark.createDataFrame(pairs, "skill_a string, skill_b string, postings long")).where("rank = 1").collect()}
+    assert got["a"].neighbour in "bx" and got["c"].neighbour in "dy" and 0.5 < got["a"].similarity <= 1.0
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(20_000)
+    few, many = (sorted(r.id for r in hash_sample(rows.repartition(n)).collect()) for n in (2, 9))
+    assert few == many and 1_800 < len(few) < 2_200
+
+
 def test_near_duplicates_on_made_up_texts(spark):
     base = " ".join(f"word{i}" for i in range(60))
     near = base.replace("word30", "other30")

@@ -1,12 +1,12 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobsignal.operators.extract import EXTRACTED_SCHEMA
 from jobsignal.sinks import documents as docs
 from jobsignal.sinks.json_files import read_json_lines, write_json_lines
-from jobsignal.sinks.versions import committed_versions, latest_version
 from jobsignal.sources.crawl_json import read_posting_files, scan_json_content
 
 # Made-up crawl files covering the reader's odd cases.
@@ -57,10 +57,19 @@ def test_json_lines_round_trip(spark, tmp_path):
     path = str(tmp_path / "out")
     write_json_lines(df, path)
     write_json_lines(df, path)
+    assert spark.read.json(path).count() == 3
     back = read_json_lines(spark, path, EXTRACTED_SCHEMA)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_folders_of_others_are_never_overwritten(spark, tmp_path):
+    path = str(tmp_path / "theirs")
+    spark.range(3).write.json(path)
+    with pytest.raises(Exception, match="already exists"):
+        write_json_lines(spark.range(1), path)
+    assert spark.read.json(path).count() == 3
+
+
 def test_documents_keep_nulls_and_utc(spark):
     ts = dt.datetime(2026, 5, 1, 10, 20, 30, 123456, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(7, ts, None, [])], "posting_id bigint, crawled_at timestamp, company string, "
@@ -75,8 +84,8 @@ def test_bulk_files_round_trip(spark, tmp_path):
     path = str(tmp_path / "bulk")
     docs.write_bulk_files(lines, path)
     docs.write_bulk_files(lines, path)
-    assert len(committed_versions(spark, path)) == 2
-    raw = [r.value for r in spark.read.text(latest_version(spark, path)).collect()]
+    raw = [r.value for r in spark.read.text(path).collect()]
+    assert len(raw) == 4
     actions = [json.loads(v) for v in raw if '"index"' in v]
     assert sorted(a["index"]["_id"] for a in actions) == ["1", "2"]
     back = [json.loads(r.document) for r in docs.read_bulk_documents(spark, path).collect()]

@@ -3,6 +3,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from jobsignal.functions.salary import dong_millions
 from jobsignal.operators import demand
 from jobsignal.operators import salary as sal
 from jobsignal.sources.tables import POSTINGS_SCHEMA
@@ -70,3 +71,8 @@ def test_mention_sequence_numbers(spark):
     df = spark.createDataFrame(fx.postings_rows([(None, None, "$100 và $200, 5 triệu")]), POSTINGS_SCHEMA)
     rows = sal.salary_mentions(df).where(F.col("pattern") == 5).orderBy("seq").collect()
     assert [(r.seq, r.mention) for r in rows] == [(0, "$100"), (1, "$200")]
+
+
+def test_large_dong_amounts_divide_exactly(spark):
+    row = spark.range(1).select(dong_millions(F.lit("999.999.999.999.999.999"))).first()
+    assert row[0] == 999_999_999_999
