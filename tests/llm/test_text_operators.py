@@ -221,7 +221,7 @@ def test_main_text(spark):
 
 def test_personal_data_by_form():
     """Made-up identifiers."""
-    text = "é a@b.co_x@y.com @a.b@c.d 1.2.3.4.5.6.7.300 256.1.1.1 4111-1111 1111 1111, 4111111111111112, +1 (017) 555-7713. +123"
+    text = "é a@b.co_x@y.com @a.b@c.d 1.2.3.4.5.6.7.300 256.1.1.1x 4111-1111 1111 1111, 4111111111111112, +1 (017) 555-7713. +123"
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
     valid = {"email": lambda m: True, "ip": lambda m: all(int(p) < 256 for p in m.split(".")),
