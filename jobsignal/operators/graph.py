@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsignal.session import checkpointed
+
 CHECKPOINT_EVERY = 5
 
 
@@ -34,8 +36,8 @@ def pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     edges = undirected_edges(cooccurrence)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     transition = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-                  .checkpoint())
-    nodes = transition.select(F.col("src").alias("skill")).distinct().checkpoint()
+                  .transform(checkpointed))
+    nodes = transition.select(F.col("src").alias("skill")).distinct().transform(checkpointed)
     n = nodes.count()
     if n == 0:
         return nodes.select("skill", F.lit(None).cast("double").alias("rank"))
@@ -49,7 +51,7 @@ def pagerank(cooccurrence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                        .groupBy(F.col("dst").alias("skill")).agg(F.sum(F.col("rank") * F.col("p")).alias("_s")))
             ranks = (nodes.join(contrib, "skill", "left")
                      .select("skill", (F.lit(base) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("rank")))
-        ranks = ranks.checkpoint()
+        ranks = ranks.transform(checkpointed)
         done += CHECKPOINT_EVERY
         delta = (ranks.join(prev.withColumnRenamed("rank", "_prev"), "skill")
                  .agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
@@ -63,14 +65,14 @@ def connected_components(nodes: DataFrame, cooccurrence: DataFrame, min_weight:
 
     Min-label propagation over the thresholded edges until no label changes.
     """
-    edges = undirected_edges(cooccurrence, min_weight).select("src", "dst").checkpoint()
-    labels = nodes.select("skill", F.col("skill").alias("component")).distinct().checkpoint()
+    edges = undirected_edges(cooccurrence, min_weight).select("src", "dst").transform(checkpointed)
+    labels = nodes.select("skill", F.col("skill").alias("component")).distinct().transform(checkpointed)
     while True:
         moved = (edges.join(labels.withColumnRenamed("skill", "src"), "src")
                  .groupBy(F.col("dst").alias("skill")).agg(F.min("component").alias("_m")))
         updated = (labels.join(moved, "skill", "left")
                    .select("skill", F.least("component", F.coalesce("_m", F.col("component"))).alias("component"))
-                   .checkpoint())
+                   .transform(checkpointed))
         changed = (updated.join(labels.withColumnRenamed("component", "_old"), "skill")
                    .where(F.col("component") != F.col("_old")).limit(1).count())
         labels = updated

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from jobsignal.config import FAMILIES
 from jobsignal.functions import calendar as cal
 from jobsignal.operators.rows import explode_elements
+from jobsignal.session import checkpointed
 
 
 def term_tokens(families=FAMILIES) -> Column:
@@ -122,7 +123,7 @@ def skill_embeddings(cooccurrence: DataFrame, neighbours: int = 5) -> DataFrame:
     """
     both = (cooccurrence.select(F.col("skill_a").alias("skill"), F.col("skill_b").alias("other"), "postings")
             .unionByName(cooccurrence.select(F.col("skill_b").alias("skill"), F.col("skill_a").alias("other"), "postings"))
-            .checkpoint())
+            .transform(checkpointed))
     total = F.lit(both.agg(F.sum("postings")).first()[0])
     each = both.groupBy("skill").agg(F.sum("postings").alias("n"))
     chance = F.col("n") * F.col("other_n") / total
@@ -130,7 +131,7 @@ def skill_embeddings(cooccurrence: DataFrame, neighbours: int = 5) -> DataFrame:
                 .select("skill", "other", F.greatest(F.lit(0.0), F.log(F.col("postings") / chance)).alias("w")))
     # A skill goes with itself at least as much as with any other, which also keeps every vector above zero.
     itself = weighted.groupBy("skill").agg(F.greatest(F.lit(1.0), F.max("w")).alias("w")).select("skill", F.col("skill").alias("other"), "w")
-    vectors = weighted.unionByName(itself).checkpoint()
+    vectors = weighted.unionByName(itself).transform(checkpointed)
     size = vectors.groupBy("skill").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"))
     other = vectors.select(F.col("skill").alias("neighbour"), "other", F.col("w").alias("v"))
     dots = vectors.join(other, "other").groupBy("skill", "neighbour").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))

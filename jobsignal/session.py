@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for the jobs at scale: adaptive execution coalesces small shuffle
 # partitions and splits skewed join partitions at run time; the Python
@@ -59,6 +59,12 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder, which is set up first if the session has none."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """A folder for one job's outputs under the work root.
 
