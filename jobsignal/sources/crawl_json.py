@@ -30,8 +30,27 @@ POSTING_COLUMNS = tuple(col for _, col in JSON_FIELDS)
 RECORD_SCHEMA = T.StructType([T.StructField(key, T.StringType(), True) for key, _ in JSON_FIELDS])
 
 
+# Spark's parser rewrites fractions and exponents (1.50 becomes 1.5). In a text
+# holding one, every number is quoted behind a mark before parsing, and the mark
+# and the quotes are taken away after. The mark is a pair of private-use characters.
+NUMBER_MARK = "\uf8ff\ue000"
+REWRITTEN_NUMBER = r"[:\[,]\s*(?:-0|-?[0-9]+[.eE])"
+NEXT_NUMBER = (r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])")
+
+
+def _numbers_marked(text: Column) -> Column:
+    marked = F.regexp_replace(text, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    return F.when(text.rlike(REWRITTEN_NUMBER), marked).otherwise(text)
+
+
+def _numbers_restored(value: Column) -> Column:
+    plain = F.regexp_replace(value, f'"{NUMBER_MARK}([^"]*)"|{NUMBER_MARK}', "$1")
+    return F.when(value.contains(NUMBER_MARK), plain).otherwise(value)
+
+
 def _renamed(record: Column) -> list[Column]:
-    return [record.getField(key).alias(col) for key, col in JSON_FIELDS]
+    return [_numbers_restored(record.getField(key)).alias(col) for key, col in JSON_FIELDS]
 
 
 def read_posting_files(spark: SparkSession, path, multi_line: bool = True,
@@ -58,14 +77,14 @@ def scan_json_content(files: DataFrame, content="content", keep=("file_path",),
     if not multi_line:
         lines = files.select(*keep, F.explode(F.split(src, r"\r?\n")).alias("_line"))
         lines = lines.where(F.regexp_replace("_line", r"\s+", "") != "")
-        parsed = lines.select(*keep, F.from_json("_line", RECORD_SCHEMA, {"mode": mode}).alias("_r"))
+        parsed = lines.select(*keep, F.from_json(_numbers_marked(F.col("_line")), RECORD_SCHEMA, {"mode": mode}).alias("_r"))
         if mode == "DROPMALFORMED":
             parsed = parsed.where(F.col("_r").isNotNull())
         return parsed.select(*keep, *_renamed(F.col("_r")))
 
     records_schema = T.ArrayType(RECORD_SCHEMA)
     parse_mode = "FAILFAST" if mode == "FAILFAST" else "PERMISSIVE"
-    parsed = files.select(*keep, F.from_json(src, records_schema, {"mode": parse_mode}).alias("_rs"))
+    parsed = files.select(*keep, F.from_json(_numbers_marked(src), records_schema, {"mode": parse_mode}).alias("_rs"))
     if mode == "PERMISSIVE":
         null_record = F.array(F.struct(*[F.lit(None).cast("string").alias(k) for k, _ in JSON_FIELDS]))
         parsed = parsed.select(*keep, F.coalesce("_rs", null_record).alias("_rs"))

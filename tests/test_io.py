@@ -37,6 +37,23 @@ def test_scan_cases(spark):
     assert ("f.json", "Công ty") in rows
 
 
+def test_numbers_keep_their_text(spark):
+    """Made-up values: numbers as fields, in nested values and inside strings."""
+    numbers = ["1.50", "1e3", "12000000.25", "-0", "-0.10", "1234567890123456789012", "7"]
+    escapes = "\\u1ea1" * 50_000
+    text = "[" + ",".join(f'{{"name": {n}, "Quyền lợi": "from: 2.50, \\"3.0\\": {escapes}", "Mô tả công việc": [{n}, "4.0"]}}'
+                          for n in numbers) + "]"
+    files = spark.createDataFrame([("n.json", text), ("bad.json", '[{"name": 1.50, "x": 01.5}]')],
+                                  "file_path string, content string")
+    rows = scan_json_content(files).where("file_path = 'n.json'").collect()
+    assert [r.company for r in rows] == numbers
+    assert {r.benefits for r in rows} == {'from: 2.50, "3.0": ' + "\u1ea1" * 50_000}
+    assert [json.loads(r.description) for r in rows] == [[json.loads(n), "4.0"] for n in numbers]
+    assert [r.company for r in scan_json_content(files).where("file_path = 'bad.json'").collect()] == [None]
+    plan = scan_json_content(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_scan_agrees_with_file_reader(spark, tmp_path):
     for name, content in FILES:
         (tmp_path / name).write_text(content, encoding="utf-8")
