@@ -71,12 +71,12 @@ def differs_from_nfc(c) -> Column:
 
 
 def company_key(c="company") -> Column:
-    """Employer key: outer white space trimmed, lower-cased; blank becomes NULL."""
-    key = F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    """Employer key: outer white space (of any script) trimmed, lower-cased; blank becomes NULL."""
+    key = F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
     return F.when(key != "", key)
 
 
 def is_blank(c) -> Column:
     """NULL, empty or only white space."""
     c = _col(c)
-    return c.isNull() | (F.regexp_replace(c, r"\s+", "") == "")
+    return c.isNull() | ~c.rlike(r"(?U)\S")
