@@ -1,6 +1,7 @@
 """The current-postings table: each posting's latest crawled version, upserted.
 
-Rows are spread over ``n`` buckets by ``pmod(xxhash64(posting_id), n)``. The
+Rows are spread over ``n`` buckets by ``pmod(xxhash64(posting_id), n)``; choose
+``n`` so that a bucket holds up to about a gigabyte, which one task writes. The
 layout is ``<path>/version=<id>/bucket=<k>/``: a merge extracts the batch
 (narrow), reduces it to one row per posting_id, reads only the buckets the
 batch touches, resolves each posting to its latest version, and writes those
@@ -71,14 +72,18 @@ class CurrentPostingsTable:
         existing = self._read_buckets(touched)
         if existing is not None:
             incoming = self._resolve(existing.unionByName(incoming))
-        incoming.write.partitionBy("bucket").parquet(new_version(self.path))
+        self._write(incoming)
 
     def compact(self) -> None:
         """Write every bucket's current rows as one new version, so readers
         list one folder per bucket again after many merges."""
         rows = self._read_buckets()
         if rows is not None:
-            rows.write.partitionBy("bucket").parquet(new_version(self.path))
+            self._write(rows)
+
+    def _write(self, rows: DataFrame) -> None:
+        """One file per bucket, as a new version."""
+        rows.repartition("bucket").write.partitionBy("bucket").parquet(new_version(self.path))
 
     @staticmethod
     def _resolve(rows: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ from jobsignal.sinks.versions import latest_version, new_version
 from jobsignal.sources.tables import POSTINGS_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = 64 << 30
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -45,9 +46,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def postings_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landing rows as a stream; ``source`` is a folder of files, or one file."""
-    reader = spark.readStream.schema(POSTINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+def postings_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Landing rows as a stream; ``source`` is a folder of files, or one file.
+
+    A micro-batch takes files until they reach ``batch_bytes``, at least one.
+    """
+    reader = spark.readStream.schema(POSTINGS_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     if _is_dir(spark, source):
         return reader.parquet(source)
     parent, name = posixpath.split(source.rstrip("/"))
@@ -78,9 +82,10 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
 
 
 def extract_stream(spark: SparkSession, source: str, vocab: Vocabulary, sink: str, checkpoint: str,
-                   settings: SalarySettings = DEFAULT_SALARY, available_now: bool = True) -> StreamingQuery:
+                   settings: SalarySettings = DEFAULT_SALARY, available_now: bool = True,
+                   batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Append extracted postings to a Parquet sink as rows land."""
-    rows = extract_postings(postings_stream(spark, source), vocab, settings)
+    rows = extract_postings(postings_stream(spark, source, batch_bytes), vocab, settings)
     query = _start(rows, checkpoint, available_now).format("parquet").start(sink)
     if available_now:
         _run(query)
@@ -88,9 +93,10 @@ def extract_stream(spark: SparkSession, source: str, vocab: Vocabulary, sink: st
 
 
 def daily_skill_counts_stream(spark: SparkSession, source: str, vocab: Vocabulary, result: str,
-                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                              checkpoint: str, available_now: bool = True,
+                              batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Running postings per (crawl day, skill); late rows still count for their day."""
-    skills = tag_family(postings_stream(spark, source), vocab, "skills")
+    skills = tag_family(postings_stream(spark, source, batch_bytes), vocab, "skills")
     dated = skills.select(cal.utc_date("crawled_at").alias("day"), "skills")
     counts = (explode_elements(dated, "skills", "skill", keep=["day"])
               .groupBy("day", "skill").agg(F.count(F.lit(1)).alias("postings")))
@@ -102,13 +108,14 @@ def daily_skill_counts_stream(spark: SparkSession, source: str, vocab: Vocabular
 
 def watermarked_skill_counts_stream(spark: SparkSession, source: str, vocab: Vocabulary, sink: str,
                                     checkpoint: str, delay: str = "2 days",
-                                    available_now: bool = True) -> StreamingQuery:
+                                    available_now: bool = True,
+                                    batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Daily skill counts emitted once final: after the watermark passes the day.
 
     Rows whose crawl time is already behind the watermark when they arrive
     are dropped, which bounds the state to the open days.
     """
-    skills = tag_family(postings_stream(spark, source), vocab, "skills")
+    skills = tag_family(postings_stream(spark, source, batch_bytes), vocab, "skills")
     counts = (skills.withWatermark("crawled_at", delay)
               .select(F.window("crawled_at", "1 day").alias("w"), F.explode_outer("skills").alias("skill"))
               .where(F.col("skill").isNotNull())
@@ -121,11 +128,12 @@ def watermarked_skill_counts_stream(spark: SparkSession, source: str, vocab: Voc
 
 
 def distinct_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True,
+                    batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Pass on each (posting_id, crawled_at) once, the first time it lands."""
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    rows = postings_stream(spark, source).dropDuplicates(["posting_id", "crawled_at"])
+    rows = postings_stream(spark, source, batch_bytes).dropDuplicates(["posting_id", "crawled_at"])
     query = _start(rows, checkpoint, available_now).format("parquet").start(sink)
     if available_now:
         _run(query)
@@ -133,10 +141,11 @@ def distinct_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 
 def category_counts_stream(spark: SparkSession, source: str, vocab: Vocabulary, taxonomy: DataFrame,
-                           result: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                           result: str, checkpoint: str, available_now: bool = True,
+                           batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Running mentions per category; the taxonomy is fixed for the run."""
     cmap = tax.category_map(taxonomy)
-    skills = tag_family(postings_stream(spark, source), vocab, "skills")
+    skills = tag_family(postings_stream(spark, source, batch_bytes), vocab, "skills")
     counts = (explode_elements(skills, tax.category_list(F.col("skills"), cmap), "category")
               .groupBy("category").agg(F.count(F.lit(1)).alias("mentions")))
     query = _start(counts, checkpoint, available_now, "complete").foreachBatch(_version_each_batch(result)).start()

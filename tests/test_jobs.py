@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +140,15 @@ def test_daily_stream_counts_late_rows(spark, tmp_path, vocab):
     streams.daily_skill_counts_stream(spark, landing, vocab, res, ck)
     got = {(r.day.day, r.skill): r.postings for r in streams.read_result(spark, res).collect()}
     assert got == {(10, "Git"): 1, (11, "Git"): 1, (1, "Git"): 1}
+
+
+def test_watermarked_stream_drops_rows_later_than_the_delay(spark, tmp_path, vocab):
+    """One file per micro-batch: a row from before the watermark arrives after it has passed."""
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    for rows in ([_row(1, 10, "")], [_row(2, 20, "")], [_row(3, 21, "")],
+                 [_row(4, 10, "", ingested_day=22)], [_row(5, 28, "")]):
+        _landing(spark, landing, rows)
+        time.sleep(1.1)
+    streams.watermarked_skill_counts_stream(spark, landing, vocab, sink, str(tmp_path / "ck"), batch_bytes=1)
+    got = {(r.day.day, r.skill): r.postings for r in spark.read.parquet(sink).collect()}
+    assert got == {(10, "Git"): 1, (20, "Git"): 1, (21, "Git"): 1}
