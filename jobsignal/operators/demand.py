@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobsignal.config import FAMILIES
 from jobsignal.operators import taxonomy as tax
 from jobsignal.operators.rows import explode_elements, inline_elements, where_computed
+from jobsignal.session import checkpointed
 
 KEY = ("posting_id", "crawled_at")
 
@@ -126,7 +127,7 @@ def skill_and_pair_counts(tagged: DataFrame, column="skills", materialise: bool
     both = (inline_elements(tagged, F.concat(singles, ordered_pairs(arr)), "a")
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("postings")))
     if materialise:
-        both = both.checkpoint(eager=True)
+        both = checkpointed(both)
     counts = where_computed(both, F.col("b").isNull()).select(F.col("a").alias("skill"), "postings")
     pairs = where_computed(both, F.col("b").isNotNull() & (F.col("a") != F.col("b"))).select(
         F.col("a").alias("skill_a"), F.col("b").alias("skill_b"), "postings")

@@ -38,17 +38,19 @@ def row_tokens(*columns) -> F.Column:
     return F.array_distinct(F.filter(lowered, lambda t: F.length(t) >= 2))
 
 
-def frequent_unknown_tokens(rows: DataFrame, known: DataFrame, top: int = 50, min_share: float = 0.001,
+def frequent_unknown_tokens(rows: DataFrame, known: list[str], top: int = 50, min_share: float = 0.001,
                             max_share: float = 0.2, columns=("description", "requirements")) -> DataFrame:
-    """Tokens not in the vocabulary held by between min_share and max_share of rows.
+    """Tokens not in ``known`` that between min_share and max_share of the postings' versions hold.
 
-    ``known`` has one column ``token`` and is small (it comes from the
-    size-checked vocabulary), so it is broadcast. Tokens are counted once per
-    row with map-side aggregation; the row count is one scalar aggregate.
+    Rows equal in (posting_id, crawled_at) are copies and count once. Each row
+    is reduced to its unknown tokens before copies are merged, so no text is
+    shuffled; the number of versions comes from the two keys alone.
     """
-    total = rows.count()
-    counts = (explode_elements(rows, row_tokens(*columns), "token")
-              .join(F.broadcast(known), "token", "left_anti")
+    keys = ["posting_id", "crawled_at"]
+    total = rows.select(*keys).distinct().count()
+    unknown = F.array_except(row_tokens(*columns), F.array(*map(F.lit, known)).cast("array<string>"))
+    versions = rows.select(*keys, unknown.alias("tokens")).groupBy(*keys).agg(F.first("tokens").alias("tokens"))
+    counts = (explode_elements(versions, "tokens", "token")
               .groupBy("token").agg(F.count(F.lit(1)).alias("rows"))
               .where((F.col("rows") >= F.lit(min_share * total)) & (F.col("rows") <= F.lit(max_share * total))))
     return (counts.orderBy(F.desc("rows"), F.asc("token")).limit(top)

@@ -58,14 +58,21 @@ def held_out(key: Column, folds: int = 5) -> Column:
 
 def salary_band_scores(current: DataFrame, threshold: int = 20) -> DataFrame:
     """Train on postings that state a salary (label: a bucket of at least
-    ``threshold``); score every posting. held_out rows were not trained on."""
+    ``threshold``); score every posting. held_out rows were not trained on.
+
+    Both classes weigh the same in training, however rare one is, so the
+    prediction follows the tags and not the commoner class.
+    """
     featured, _ = _features(current)
     labelled = (featured
                 .withColumn("label", F.when(F.size("salary_buckets") > 0,
                                             (F.array_max("salary_buckets") >= threshold).cast("double")))
                 .withColumn("held_out", held_out(F.col("posting_id"))))
     train = labelled.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.3).fit(train)
+    high = train.agg(F.avg("label")).first()[0]
+    weight = F.when(F.col("label") == 1, F.lit(1 - high)).otherwise(F.lit(high)) if high and high < 1 else F.lit(1.0)
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50,
+                               regParam=0.01).fit(train.withColumn("weight", weight))
     return (model.transform(labelled)
             .select("posting_id", "crawled_at", F.col("label").cast("int").alias("label"),
                     vector_to_array("probability")[1].alias("probability"),

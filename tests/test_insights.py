@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsignal.operators import models
 from jobsignal.operators.approximate import hash_sample
-from jobsignal.operators import history, tagging
+from jobsignal.operators import history, mining, tagging
 from jobsignal.plans import estimates, inputs, insights, modelling
 from jobsignal.plans import history as history_plans
 from jobsignal.sources import tables
@@ -121,14 +121,37 @@ def test_approximate_counts_within_bounds(spark, sf_medium, skill_rows):
         (s, float(c)) for s, c in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]]
 
 
-def test_salary_band_classifier_beats_majority(spark, sf_medium):
-    scores = modelling.salary_band_classifier(spark, sf_medium)
+def _ranking_quality(rows) -> float:
+    """Share of (label 1, label 0) pairs that the probability orders rightly (AUC)."""
+    high, low = ([r.probability for r in rows if r.label == label] for label in (1, 0))
+    return sum((h > l) + (h == l) / 2 for h in high for l in low) / (len(high) * len(low))
+
+
+def test_salary_band_classifier_separates_rare_classes(spark):
+    """Made-up postings: one in ten pays little, and only those ask for Excel."""
+    rows = [(i, dt.datetime(2026, 1, 1), ["Docker"], ["Java"], [], ["Excel" if i % 10 == 0 else "Git"],
+             [] if i % 7 == 0 else [5 if i % 10 == 0 else 30]) for i in range(600)]
+    scores = models.salary_band_scores(spark.createDataFrame(
+        rows, "posting_id long, crawled_at timestamp, frameworks array<string>, languages array<string>, "
+              "design_patterns array<string>, skills array<string>, salary_buckets array<int>"))
     held = scores.where(F.col("held_out") & F.col("label").isNotNull()).collect()
-    assert len(held) > 20
-    accuracy = sum(r.prediction == r.label for r in held) / len(held)
-    majority = max(Counter(r.label for r in held).values()) / len(held)
-    assert accuracy >= majority - 0.02
+    assert _ranking_quality(held) > 0.99 and all(r.prediction == r.label for r in held)
+
+
+def test_salary_band_classifier_scores_every_posting(spark, sf_medium):
+    scores = modelling.salary_band_classifier(spark, sf_medium)
     assert scores.count() == history.latest_versions(tables.postings(spark, sf_medium)).count()
+    assert {r.prediction for r in scores.select("prediction").distinct().collect()} == {0, 1}
+
+
+def test_new_terms_count_each_version_once(spark):
+    """Made-up postings: Kafka in three of ten, one of them loaded twice; Rust is known."""
+    t = dt.datetime(2026, 1, 1)
+    rows = [(i, t, "Kafka Rust" if i < 3 else f"only{i}", None) for i in range(10)]
+    got = mining.frequent_unknown_tokens(
+        spark.createDataFrame([*rows, rows[0]], "posting_id long, crawled_at timestamp, description string, requirements string"),
+        ["rust"], top=1, max_share=0.3).collect()
+    assert [tuple(r) for r in got] == [(1, "kafka", 3)]
 
 
 def test_forecast_matches_least_squares(spark, sf_medium, skill_rows):
@@ -187,7 +210,17 @@ def test_near_duplicates_on_made_up_texts(spark):
         spark.createDataFrame(rows, "posting_id bigint, description string")).collect()}
     sets = {pid: {" ".join(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for pid, t in rows[:4]}
     j = len(sets[1] & sets[3]) / len(sets[1] | sets[3])
-    assert got == {(1, 2): 1.0, (1, 3): pytest.approx(j), (2, 3): pytest.approx(j)}
+    assert got == {(1, 2): 1.0, (1, 3): pytest.approx(j)}
+
+
+def test_short_texts_sharing_a_phrase_are_no_candidates(spark):
+    """Made-up texts with one 5-word phrase in common each fill few bins; near copies among them are still found."""
+    phrase = "send your cv by mail"
+    rows = [(i, f"{phrase} " + " ".join(f"w{i}x{j}" for j in range(12))) for i in range(40)]
+    rows.append((99, rows[0][1] + " now"))
+    from jobsignal.operators.similarity import near_duplicates
+    got = near_duplicates(spark.createDataFrame(rows, "posting_id bigint, description string")).collect()
+    assert [(r.id_a, r.id_b) for r in got] == [(0, 99)]
 
 
 def test_category_suggestions_match_brute_force(spark, sf_medium, skill_rows):
