@@ -15,11 +15,14 @@ re-evaluate the text per term.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsignal.functions.salary import REGEX_FLAGS
 from jobsignal.functions.text import raw_tagging_text, tagging_text
+from jobsignal.operators.history import latest_versions
 from jobsignal.operators.rows import inline_elements, where_computed
 from jobsignal.operators.vocabulary import Term, Vocabulary
 
@@ -92,3 +95,35 @@ def untagged(df: DataFrame, vocab: Vocabulary) -> DataFrame:
                 F.length(raw_tagging_text()).cast("int").alias("text_length"))
         .dropDuplicates(["posting_id", "crawled_at"])
     )
+
+
+def whole_word_pattern(term: Term) -> str:
+    """A pattern for occurrences of a term that aren't a piece of a longer word.
+
+    No letter, mark or digit stands right before the first or right after the
+    last character of the occurrence that isn't white space.
+    """
+    body = f"(?:{REGEX_FLAGS}{term.term})" if term.is_regex else re.escape(term.term.lower())
+    word, space = r"[\p{L}\p{M}\p{Nd}]", r"\p{IsWhite_Space}"
+    return f"(?s)(?:(?<!{word})|(?={space})){body}(?:(?!{word})|(?<={space}))"
+
+
+def term_hit_audit(df: DataFrame, vocab_terms: DataFrame) -> DataFrame:
+    """Per vocabulary row: current postings with a hit, those with a whole-word hit, and the share without one.
+
+    Hits are found before the latest version of each posting is picked, so
+    only short arrays are shuffled.
+    """
+    vocab = Vocabulary.from_dataframe(vocab_terms)
+    terms = {(t.term, t.is_regex): t for family in vocab.families for t in vocab.family(family)}
+    staged = with_tagging_text(df).select("posting_id", "crawled_at", TEXT_COLUMN)
+    text = F.col(TEXT_COLUMN)
+    hits = [F.when(term_hit(text, t), F.struct(F.lit(t.term).alias("term"), F.lit(t.is_regex).alias("is_regex"),
+                                               text.rlike(whole_word_pattern(t)).alias("whole"))) for t in terms.values()]
+    none = F.array().cast("array<struct<term:string,is_regex:boolean,whole:boolean>>")
+    found = staged.select("posting_id", "crawled_at", (F.array_compact(F.array(*hits)) if hits else none).alias("hits"))
+    counts = (inline_elements(latest_versions(found), "hits", "term").groupBy("term", "is_regex")
+              .agg(F.count(F.lit(1)).alias("postings"), F.count_if("whole").alias("whole_word")))
+    return (vocab_terms.join(counts, ["term", "is_regex"], "left").na.fill(0, ["postings", "whole_word"])
+            .select("family", "ord", "term", "postings", "whole_word",
+                    F.when(F.col("postings") > 0, (F.col("postings") - F.col("whole_word")) / F.col("postings")).alias("embedded_share")))

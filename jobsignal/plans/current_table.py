@@ -22,7 +22,7 @@ from jobsignal.operators.extract import extract_postings
 from jobsignal.operators.vocabulary import Vocabulary
 from jobsignal.plans.incremental import arrival_cutoffs
 from jobsignal.session import job_folder
-from jobsignal.sinks.versions import committed_versions, new_version, partition_dirs
+from jobsignal.sinks.versions import PartitionedTable
 from jobsignal.sources import tables
 
 CURRENT_COLUMNS = ("posting_id", "crawled_at", "company", "frameworks", "languages", "design_patterns",
@@ -32,32 +32,17 @@ CURRENT_COLUMNS = ("posting_id", "crawled_at", "company", "frameworks", "languag
 class CurrentPostingsTable:
     def __init__(self, spark: SparkSession, path: str, vocab: Vocabulary, buckets: int = 64,
                  settings: SalarySettings = DEFAULT_SALARY):
-        self.spark, self.path, self.vocab, self.buckets, self.settings = spark, path, vocab, buckets, settings
+        self.table = PartitionedTable(spark, path, "bucket")
+        self.vocab, self.buckets, self.settings = vocab, buckets, settings
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("posting_id"), F.lit(self.buckets)).cast("int")
 
-    def _bucket_dirs(self) -> dict[str, str]:
-        """Newest complete folder of each bucket (folder listing on the driver)."""
-        dirs: dict[str, str] = {}
-        for version in committed_versions(self.spark, self.path):
-            dirs.update(partition_dirs(self.spark, version, "bucket"))
-        return dirs
-
-    def _read_buckets(self, buckets=None) -> DataFrame | None:
-        dirs = self._bucket_dirs()
-        if buckets is not None:
-            dirs = {k: d for k, d in dirs.items() if k in buckets}
-        if not dirs:
-            return None
-        return (self.spark.read.option("basePath", self.path).parquet(*sorted(dirs.values()))
-                .drop("version").withColumn("bucket", F.col("bucket").cast("int")))
-
     def read(self) -> DataFrame:
         """One row per posting_id with its latest version and version count."""
-        rows = self._read_buckets()
+        rows = self.table.partitions()
         if rows is None:
-            raise FileNotFoundError(self.path)
+            raise FileNotFoundError(self.table.path)
         return rows.select(*CURRENT_COLUMNS, F.size("crawl_times").cast("bigint").alias("versions"))
 
     def merge(self, batch: DataFrame) -> None:
@@ -66,24 +51,17 @@ class CurrentPostingsTable:
                      .withColumn("crawl_times", F.array("crawled_at"))
                      .withColumn("bucket", self._bucket()))
         incoming = self._resolve(extracted)
-        touched = {str(r.bucket) for r in incoming.select("bucket").distinct().collect()}
+        touched = {str(r.bucket) for r in batch.select(self._bucket().alias("bucket")).distinct().collect()}
         if not touched:
             return
-        existing = self._read_buckets(touched)
+        existing = self.table.partitions(touched)
         if existing is not None:
             incoming = self._resolve(existing.unionByName(incoming))
-        self._write(incoming)
+        self.table.replace(incoming)
 
     def compact(self) -> None:
-        """Write every bucket's current rows as one new version, so readers
-        list one folder per bucket again after many merges."""
-        rows = self._read_buckets()
-        if rows is not None:
-            self._write(rows)
-
-    def _write(self, rows: DataFrame) -> None:
-        """One file per bucket, as a new version."""
-        rows.repartition("bucket").write.partitionBy("bucket").parquet(new_version(self.path))
+        """Bring all buckets into one version again after many merges."""
+        self.table.compact()
 
     @staticmethod
     def _resolve(rows: DataFrame) -> DataFrame:
@@ -99,20 +77,19 @@ class CurrentPostingsTable:
         )
 
 
+def arrival_batches(postings: DataFrame) -> list[DataFrame]:
+    """The landing table in up to three batches by quarter of arrival, earliest first."""
+    quarter = F.date_trunc("quarter", "ingested_at")
+    cutoffs = arrival_cutoffs(postings.select(F.col("ingested_at").alias("crawled_at")))
+    return [postings.where((quarter <= F.lit(until)) if since is None else (quarter > F.lit(since)) & (quarter <= F.lit(until)))
+            for since, until in zip([None, *cutoffs], cutoffs)]
+
+
 def current_postings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing table in three batches by arrival quarter, then merge
     the first batch again (a rerun); returns the resulting table."""
-    vocab = Vocabulary.from_dataframe(tables.vocab_terms(spark, data_dir))
-    postings = tables.postings(spark, data_dir)
-    table = CurrentPostingsTable(spark, job_folder(spark, "current_postings", fresh=True), vocab, buckets=16)
-    quarter = F.date_trunc("quarter", "ingested_at")
-    cutoffs = arrival_cutoffs(postings.select(F.col("ingested_at").alias("crawled_at")))
-    previous = None
-    for cutoff in cutoffs:
-        batch = quarter <= F.lit(cutoff) if previous is None else (quarter > F.lit(previous)) & (
-            quarter <= F.lit(cutoff))
-        table.merge(postings.where(batch))
-        previous = cutoff
-    if cutoffs:
-        table.merge(postings.where(quarter <= F.lit(cutoffs[0])))
+    table = CurrentPostingsTable(spark, job_folder(spark, "current_postings", fresh=True), Vocabulary.from_dataframe(tables.vocab_terms(spark, data_dir)), buckets=16)
+    batches = arrival_batches(tables.postings(spark, data_dir))
+    for batch in [*batches, *batches[:1]]:
+        table.merge(batch)
     return table.read()

@@ -25,7 +25,7 @@ from jobsignal.session import job_folder
 from jobsignal.sinks import documents as docs
 from jobsignal.sinks.json_files import read_json_lines, write_json_lines
 from jobsignal.sources import tables
-from jobsignal.sources.crawl_json import scan_json_content
+from jobsignal.sources.crawl_json import read_file_texts, scan_json_content
 
 EXTRACTED_FILE_SCHEMA = (
     "file_path string, company string, frameworks array<string>, languages array<string>, "
@@ -65,6 +65,12 @@ def run_posting_insight_job(spark: SparkSession, files: DataFrame, vocab: Vocabu
     return extracted
 
 
+def posting_folder_job(spark: SparkSession, pattern: str, vocab: Vocabulary, taxonomy: DataFrame, out_dir: str) -> DataFrame:
+    """The batch job on the JSON files at a path pattern; returns mentions per skill category."""
+    extracted = run_posting_insight_job(spark, read_file_texts(spark, pattern), vocab, taxonomy, out_dir)
+    return demand.category_counts_from(extracted, taxonomy)
+
+
 def posting_insight_job(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = Vocabulary.from_dataframe(tables.vocab_terms(spark, data_dir))
     out = folder_for(spark, "posting_insight_job", data_dir)

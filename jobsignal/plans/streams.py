@@ -53,3 +53,10 @@ def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.category_counts_stream(spark, source, _vocab(spark, data_dir), tables.skill_categories(spark, data_dir),
                                 f"{folder}/result", f"{folder}/checkpoint")
     return jobs.read_result(spark, f"{folder}/result")
+
+
+def stream_late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per ingest day that arrived later than the streams wait for them."""
+    source, folder = _setup(spark, data_dir, "stream_late_arrival_monitor")
+    jobs.late_arrivals_stream(spark, source, f"{folder}/result", f"{folder}/checkpoint")
+    return jobs.read_late_arrivals(spark, f"{folder}/result")

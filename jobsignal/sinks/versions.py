@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "version="
+WHOLE = "-whole"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,30 +45,35 @@ def save_mode(spark: SparkSession, path: str) -> str:
     return "errorifexists"
 
 
-def new_version(path: str) -> str:
-    """A fresh version folder under ``path``; later calls sort after earlier ones."""
-    return f"{path.rstrip('/')}/{PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version(path: str, whole: bool = False) -> str:
+    """A fresh version folder under ``path``; later calls sort after earlier ones.
 
+    ``whole`` marks a version that holds everything the ones before it hold.
+    """
+    return f"{path.rstrip('/')}/{PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (WHOLE if whole else "")
 
-def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """Complete version folders under ``path``, oldest first."""
+
+def newest_versions(spark: SparkSession, path: str) -> Iterator[str]:
+    """Complete version folders under ``path``, newest first; each is looked into only when it is asked for."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX) and fs.exists(
-                status.getPath().suffix("/_SUCCESS")):
-            out.append(f"{path.rstrip('/')}/{name}")
-    return sorted(out)
+        return
+    for status in sorted(fs.listStatus(p), key=lambda status: status.getPath().getName(), reverse=True):
+        folder = status.getPath()
+        if folder.getName().startswith(PREFIX) and fs.exists(folder.suffix("/_SUCCESS")):
+            yield f"{path.rstrip('/')}/{folder.getName()}"
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete version folders under ``path``, oldest first."""
+    return sorted(newest_versions(spark, path))
 
 
 def latest_version(spark: SparkSession, path: str) -> str:
-    versions = committed_versions(spark, path)
-    if not versions:
+    version = next(newest_versions(spark, path), None)
+    if version is None:
         raise FileNotFoundError(f"no complete output under {path}")
-    return versions[-1]
+    return version
 
 
 def partition_dirs(spark: SparkSession, version: str, column: str) -> dict[str, str]:
@@ -78,3 +85,41 @@ def partition_dirs(spark: SparkSession, version: str, column: str) -> dict[str,
         if status.isDirectory() and name.startswith(column + "="):
             out[name.split("=", 1)[1]] = f"{version}/{name}"
     return out
+
+
+class PartitionedTable:
+    """A table whose partitions are replaced one by one.
+
+    A write puts whole partitions into a new version; the table is, for each
+    partition, the newest complete version that holds it. Nothing is
+    overwritten, so a write stopped half-way leaves the table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self.spark, self.path, self.column = spark, path, column
+
+    def _folders(self) -> dict[str, str]:
+        """Newest complete folder of each partition; looks no further back than the last ``compact``."""
+        folders: dict[str, str] = {}
+        for version in newest_versions(self.spark, self.path):
+            folders = partition_dirs(self.spark, version, self.column) | folders
+            if version.endswith(WHOLE):
+                break
+        return folders
+
+    def partitions(self, values=None) -> DataFrame | None:
+        """The rows of some partitions, or all; None if there are none yet."""
+        folders = {k: f for k, f in self._folders().items() if values is None or k in values}
+        if not folders:
+            return None
+        return self.spark.read.option("basePath", self.path).parquet(*sorted(folders.values())).drop("version")
+
+    def replace(self, rows: DataFrame, *spread, whole: bool = False) -> None:
+        """Replace the partitions that ``rows`` holds; ``spread`` columns split a partition into several files."""
+        rows.repartition(self.column, *spread).write.partitionBy(self.column).parquet(new_version(self.path, whole))
+
+    def compact(self) -> None:
+        """Write all partitions as one new version, so readers list one folder per partition again."""
+        rows = self.partitions()
+        if rows is not None:
+            self.replace(rows, whole=True)

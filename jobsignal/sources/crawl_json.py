@@ -61,6 +61,11 @@ def read_posting_files(spark: SparkSession, path, multi_line: bool = True,
                       *[F.col(f"`{key}`").alias(col) for key, col in JSON_FIELDS])
 
 
+def read_file_texts(spark: SparkSession, pattern: str) -> DataFrame:
+    """(file_path, content) of the files at a path or glob, one row per file, for ``scan_json_content``."""
+    return spark.read.text(pattern, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
+
+
 def scan_json_content(files: DataFrame, content="content", keep=("file_path",),
                       multi_line: bool = True, mode: str = "PERMISSIVE") -> DataFrame:
     """Records of JSON file contents held one file per row.

@@ -14,6 +14,8 @@ restarted on the same location neither loses nor repeats rows:
   and readers take the newest complete version);
 - ``watermarked_skill_counts_stream`` finalises each day two days behind the
   newest crawl time and drops rows later than that (append mode);
+- ``late_arrivals_stream`` counts rows per ingest day and closes a day once
+  the watermark has passed it; each batch appends the days it changed;
 - ``distinct_stream`` remembers every (posting_id, crawled_at) it has passed
   on (a RocksDB state store, so the key set can outgrow memory).
 """
@@ -152,3 +154,32 @@ def category_counts_stream(spark: SparkSession, source: str, vocab: Vocabulary,
     if available_now:
         _run(query)
     return query
+
+
+def late_arrivals_stream(spark: SparkSession, source: str, result: str, checkpoint: str, late_hours: float = 48.0,
+                         delay: str = "2 days", available_now: bool = True, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+    """Rows per ingest day, and how many came over ``late_hours`` after their crawl.
+
+    Every batch appends the counts of the days it touched. Counts only grow,
+    so readers take a day's largest ones and a repeated batch changes nothing.
+    """
+    late = cal.hours_between("ingested_at", "crawled_at") > late_hours
+    counts = (postings_stream(spark, source, batch_bytes).select("ingested_at", late.alias("late"))
+              .withWatermark("ingested_at", delay)
+              .groupBy(F.window("ingested_at", "1 day").alias("w"))
+              .agg(F.count(F.lit(1)).alias("arrived"), F.count_if("late").alias("late"))
+              .select(cal.utc_date(F.col("w.start")).alias("day"), "arrived", "late"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(result)
+
+    query = _start(counts, checkpoint, available_now, "update").foreachBatch(append).start()
+    if available_now:
+        _run(query)
+    return query
+
+
+def read_late_arrivals(spark: SparkSession, result: str) -> DataFrame:
+    """The counts of each day as of the newest batch."""
+    written = spark.read.schema("day date, arrived bigint, late bigint").parquet(result)
+    return written.groupBy("day").agg(F.max("arrived").alias("arrived"), F.max("late").alias("late"))

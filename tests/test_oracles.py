@@ -1,6 +1,6 @@
 import pytest
 
-from jobsignal.plans import demand, export, history, salaries, tags
+from jobsignal.plans import archives, demand, export, history, market, salaries, tags
 from tests.oracle import compare
 
 CASES = {
@@ -55,6 +55,14 @@ CASES = {
     "monthly_salary_distribution": (history.monthly_salary_distribution, history.MONTHLY_SALARY_DISTRIBUTION_SQL),
     "posting_salary_changes": (history.posting_salary_changes, history.POSTING_SALARY_CHANGES_SQL),
     "company_salary_summary": (history.company_salary_summary, history.COMPANY_SALARY_SUMMARY_SQL),
+    "category_employer_concentration": (market.category_employer_concentration, market.CATEGORY_EMPLOYER_CONCENTRATION_SQL),
+    "crawl_volume_alerts": (market.crawl_volume_alerts, market.CRAWL_VOLUME_ALERTS_SQL),
+    "late_data_restatement": (market.late_data_restatement, market.LATE_DATA_RESTATEMENT_SQL),
+    "market_report_job": (market.market_report_job, market.MARKET_REPORT_SQL),
+    "salary_by_language": (market.salary_by_language, market.SALARY_BY_LANGUAGE_SQL),
+    "skill_adoption": (market.skill_adoption, market.SKILL_ADOPTION_SQL),
+    "posting_history_merge": (archives.posting_history_merge, archives.POSTING_HISTORY_SQL),
+    "monthly_archive_job": (archives.monthly_archive_job, archives.MONTHLY_ARCHIVE_SQL),
     "json_sink": (export.json_sink, tags.EXTRACT_POSTINGS_SQL),
     "json_documents": (export.json_documents, export.JSON_DOCUMENTS_SQL),
 }
