@@ -35,6 +35,8 @@ BESIDE = frozenset("""ad ads advert advertisement adverts alert alertdialog bann
 consent contentinfo cookie cookies disclaimer discussion disqus footer gdpr header login menu modal nav navbar navigation newsletter notice
 notification pagination popup promo promoted promotion related replies reply respond search share sharing sidebar signup social
 sponsor sponsored subscribe subscription toolbar widget""".split())
+# After one of these, such a word tells what a part holds or lacks ("has-sidebar"), not what it is.
+HOLDS = frozenset("has have hide no not with without".split())
 _WORD = re.compile(r"[a-z]+|[0-9]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
@@ -43,7 +45,8 @@ _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 def _beside(attributes: list) -> bool:
     for name, value in attributes:
         if name in ("class", "id", "role"):
-            if not BESIDE.isdisjoint(_WORD.findall(_CAMEL.sub(" ", value or "").lower())):
+            words = _WORD.findall(_CAMEL.sub(" ", value or "").lower())
+            if any(word in BESIDE and before not in HOLDS for before, word in zip(["", *words], words)):
                 return True
         elif name == "hidden" or name == "aria-hidden" and value == "true":
             return True

@@ -14,7 +14,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +31,16 @@ OUTPUT = "doc_id {id}, piece int, start long, length long, ids_crc32 long, seque
 
 @lru_cache(maxsize=2)
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE vocabulary file (JSON) as an encoder that treats special tokens' strings as text."""
+    """A byte-level BPE vocabulary file (JSON) as an encoder; the strings of its special tokens encode to their ids."""
     with open(path, encoding="utf-8") as file:
         saved = json.load(file)
     # The file writes printable bytes as themselves and the others, in order, as code points from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-    special = {t["content"] for t in saved["added_tokens"]}
+    special = {t["content"]: t["id"] for t in saved["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in saved["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class OpenSequences:
@@ -117,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     id_type = plain.schema["doc_id"].dataType
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = byte_level_encoding(path).encode_ordinary, array.array("I", [end_id]).tobytes()
+        encode, end = partial(byte_level_encoding(path).encode, allowed_special="all"), array.array("I", [end_id]).tobytes()
         ids, pieces = [], array.array("q")  # document number, piece, start, length, checksum
         n = 0
         for batch in batches:

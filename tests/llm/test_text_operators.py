@@ -127,7 +127,7 @@ def test_mixing_stays_within_a_block_of_the_weights(spark, docs, none):
 def test_packing(docs, none):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    docs = docs.unionByName(docs.where("doc_id = 7").withColumn("text", F.lit("ends here <|endoftext|> goes on")))
     pieces = packing.pack_documents(docs, capacity=64).collect()
     want = []
     for r in docs.collect():
@@ -213,6 +213,7 @@ def test_main_text(spark):
     assert html_text.main_text(page) == main
     assert html_text.main_text(page[:page.index("<aside>") + 4]) == main  # breaks off inside a tag
     assert html_text.main_text("<body><div class='menu'><a>x</a></div><div><p>First part.</p><p>Second part.</p></div>") == "First part. Second part."
+    assert html_text.main_text("<div class='page has-sidebar'><div class='sidebar'>x</div><p>Text.</p></div>") == "Text."
     assert html_text.main_text("<![if x]><p>a < b</p>") == "a < b"
     rows = [(1, "u", page, "x"), (1, "u", page, "x"), (2, None, None, "x"), (3, "u", "", "x"), (4, "u", "<p>" + LONG, "x")]
     got = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
