@@ -6,11 +6,16 @@ import numpy as np
 import pytest
 
 from jobsignal.operators import market, tagging
+from jobsignal.operators.extract import extract_postings
 from jobsignal.operators.vocabulary import Vocabulary
+from jobsignal.plans import vocabulary_change
 from jobsignal.plans.archives import TEXTS, PostingHistory
 from jobsignal.plans.insight_job import posting_folder_job
+from jobsignal.sinks.versions import latest_version, new_version
+from jobsignal.sources import tables
 from jobsignal.sources.tables import POSTINGS_SCHEMA, VOCAB_SCHEMA
 from jobsignal.streaming import jobs
+from tests.oracle import rows_multiset
 
 
 def at(day: int, hour: int = 0, month: int = 3) -> dt.datetime:
@@ -92,3 +97,17 @@ def test_folder_job_reads_real_files(spark, tmp_path):
         counts = posting_folder_job(spark, str(tmp_path / "in" / "*.json"), Vocabulary.from_dataframe(vocab), taxonomy, str(tmp_path / "out"))
         assert {r.category: r.mentions for r in counts.collect()} == {"tools": 3, "office": 1}
     assert spark.read.json(str(tmp_path / "out" / "extracted")).count() == 4
+
+
+def test_changed_vocabulary_equals_extracting_again(spark, sf_small, tmp_path):
+    postings, terms = tables.postings(spark, sf_small), tables.vocab_terms(spark, sf_small)
+    path = str(tmp_path / "extracted")
+    new_terms = vocabulary_change.without_padding(terms)
+    extract_postings(postings, Vocabulary.from_dataframe(terms)).write.parquet(new_version(path))
+    want = rows_multiset(extract_postings(postings, Vocabulary.from_dataframe(new_terms)).collect())
+    report = vocabulary_change.change_vocabulary(spark, path, postings, terms, new_terms).collect()
+    assert rows_multiset(spark.read.parquet(latest_version(spark, path)).collect()) == want
+    assert report and all(r.new_term == r.old_term.strip(" ") != r.old_term and r.postings_after >= r.postings_before for r in report)
+    assert any(r.postings_after > r.postings_before for r in report)
+    assert vocabulary_change.change_vocabulary(spark, path, postings, new_terms, new_terms).count() == 0
+    assert rows_multiset(spark.read.parquet(latest_version(spark, path)).collect()) == want
