@@ -34,8 +34,13 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents in sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, capacity=1024, end_id=2)
+    """Pieces of documents in sequences of 1,024 tokens; read by ``sequence_id``, they follow the mix of sources.
+
+    Files may be read in any order, so each document's place in the mix is
+    worked out again, from its id and source, and only token counts are moved.
+    """
+    counts = written(packing.token_counts(docs, capacity=1024, end_id=2), "token_counts")
+    return packing.pack_in_order(mixing.in_mix_order(counts), capacity=1024)
 
 
 STAGES = [("quality classifier", keep_good_documents), ("exact dedup", drop_copies), ("near dedup", drop_near_copies),

@@ -5,6 +5,9 @@ pieces in decreasing order of length, each into the open sequence that it
 fills most tightly. A segment tree over the possible remaining capacities
 finds that sequence in a number of steps logarithmic in the sequence length.
 Nothing is shuffled, and a task holds one small record per piece, no texts.
+
+Where the order of documents matters, such as that of a mix of sources, they
+are tokenized first, and short stretches of the ordered counts are packed.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from jobsignal.llm.common import column, text_or_empty
 
 # How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+STRETCH = 1_024  # sequences' worth of consecutive documents that are packed among themselves
 OUTPUT = "doc_id {id}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
@@ -99,6 +103,23 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, capacity) for start in range(first, length, capacity))]
 
 
+def _encoder(path: str, end_id: int):
+    """A function from a text to its token ids and ``end_id``, as little-endian 32-bit numbers."""
+    encode, end = partial(byte_level_encoding(path).encode, allowed_special="all"), array.array("I", [end_id]).tobytes()
+    return lambda text: array.array("I", encode(text)).tobytes() + end
+
+
+def _placed(ids: pa.ChunkedArray, pieces: np.ndarray, sequence: np.ndarray, offset: np.ndarray) -> pa.Table:
+    """Output rows; ``pieces`` has the columns document number, piece, start, length and checksum."""
+    keys = ids.take(pa.array(pieces[:, 0])).combine_chunks()
+    return pa.table([keys, pa.array(pieces[:, 1].astype(np.int32)), *[pa.array(c) for c in (*pieces.T[2:], sequence, offset)]],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+
+
+def _tokenizer_path(tokenizer: str | None) -> str:
+    return tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 1024, end_id: int = 2,
                    id_col="doc_id", text_col="text") -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
@@ -112,18 +133,18 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     are packed as often as they occur, NULL ids stay NULL, an empty table
     gives no rows, and other columns are ignored.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = _tokenizer_path(tokenizer)
     plain = docs.select(column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     id_type = plain.schema["doc_id"].dataType
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = partial(byte_level_encoding(path).encode, allowed_special="all"), array.array("I", [end_id]).tobytes()
+        encode = _encoder(path, end_id)
         ids, pieces = [], array.array("q")  # document number, piece, start, length, checksum
         n = 0
         for batch in batches:
             ids.append(batch.column(0))
             for text in batch.column(1):
-                tokens = array.array("I", encode(text.as_py())).tobytes() + end
+                tokens = encode(text.as_py())
                 for piece, (start, length) in enumerate(cut(len(tokens) // 4, capacity)):
                     pieces.extend((n, piece, start, length, zlib.crc32(tokens[4 * start:4 * (start + length)])))
                 n += 1
@@ -132,9 +153,71 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
         table = np.frombuffer(pieces, np.int64).reshape(-1, 5)
         sequence, offset = best_fit(table[:, 3], capacity)
         sequence += TaskContext.get().partitionId() << 32
-        keys = pa.chunked_array(ids).take(pa.array(table[:, 0])).combine_chunks()
-        whole = pa.table([keys, pa.array(table[:, 1].astype(np.int32)), *[pa.array(c) for c in (table[:, 2], table[:, 3], table[:, 4], sequence, offset)]],
-                         names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
-        yield from whole.to_batches(max_chunksize=50_000)
+        yield from _placed(pa.chunked_array(ids), table, sequence, offset).to_batches(max_chunksize=50_000)
 
     return plain.mapInArrow(pack, OUTPUT.format(id=id_type.simpleString()))
+
+
+def token_counts(docs: DataFrame, tokenizer: str | None = None, capacity: int = 1024, end_id: int = 2,
+                 id_col="doc_id", text_col="text", source_col="source") -> DataFrame:
+    """One row per document: doc_id, source, tokens and the checksums of its pieces; all that packing needs to know."""
+    path = _tokenizer_path(tokenizer)
+    plain = docs.select(column(id_col).alias("doc_id"), column(source_col).alias("source"), text_or_empty(text_col).alias("text"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(path, end_id)
+        for batch in batches:
+            counts, checksums = [], []
+            for text in batch.column(2):
+                tokens = encode(text.as_py())
+                counts.append(len(tokens) // 4)
+                checksums.append([zlib.crc32(tokens[4 * start:4 * (start + length)]) for start, length in cut(counts[-1], capacity)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(checksums, pa.list_(pa.int64()))],
+                                             names=["doc_id", "source", "tokens", "checksums"])
+
+    kinds = [plain.schema[c].dataType.simpleString() for c in ("doc_id", "source")]
+    return plain.mapInArrow(measure, "doc_id {}, source {}, tokens long, checksums array<long>".format(*kinds))
+
+
+def pack_in_order(counts: DataFrame, capacity: int = 1024) -> DataFrame:
+    """The pieces of ``token_counts`` rows, as ``pack_documents`` returns them, in sequences that follow the rows' order.
+
+    Partitions are taken in turn and the rows of each as they come.
+    Consecutive documents of about ``STRETCH`` sequences are packed among
+    themselves, and ``sequence_id`` rises from one such stretch to the next;
+    within a stretch it rises with the first document of each sequence.
+    ``capacity`` is the one the rows were counted with.
+    """
+    enough = STRETCH * capacity
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = TaskContext.get().partitionId() << 32
+        ids, pieces, tokens = [], array.array("q"), 0
+
+        def placed() -> tuple[pa.Table, int]:
+            table = np.frombuffer(pieces, np.int64).reshape(-1, 5)
+            sequence, offset = best_fit(table[:, 3], capacity)
+            _, first = np.unique(sequence, return_index=True)
+            rank = np.empty(len(first), np.int64)
+            rank[np.argsort(first)] = np.arange(len(first))
+            return _placed(pa.chunked_array(ids), table, made + rank[sequence], offset), len(first)
+
+        n = 0
+        for batch in batches:
+            begun = 0  # first row of the batch that belongs to the open stretch
+            for row, (length, checksums) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                for piece, ((start, size), checksum) in enumerate(zip(cut(length, capacity), checksums)):
+                    pieces.extend((n, piece, start, size, checksum))
+                n, tokens = n + 1, tokens + length
+                if tokens >= enough:
+                    ids.append(batch.column(0).slice(begun, row + 1 - begun))
+                    table, used = placed()
+                    yield from table.to_batches(max_chunksize=50_000)
+                    made, begun = made + used, row + 1
+                    ids, pieces, n, tokens = [], array.array("q"), 0, 0
+            ids.append(batch.column(0).slice(begun))
+        if n:
+            yield from placed()[0].to_batches(max_chunksize=50_000)
+
+    kind = counts.schema["doc_id"].dataType.simpleString()
+    return counts.select("doc_id", "tokens", "checksums").mapInArrow(pack, OUTPUT.format(id=kind))

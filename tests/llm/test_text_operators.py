@@ -144,6 +144,24 @@ def test_packing(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_sequences_follow_the_mix_of_sources(spark, monkeypatch):
+    """Long and short documents by source, read in another order than that of the mix."""
+    monkeypatch.setattr(packing, "STRETCH", 8)
+    rows = [(i, prose(i, 400 if i % 2 else 20), "long" if i % 2 else "short") for i in range(1_200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    place = {r.doc_id: n for n, r in enumerate(mixing.mix_sources(table).orderBy("mix_slot", "mix_place").collect())}
+    pieces = sorted(corpus_pipeline.pack(spark, table.orderBy(F.length("text").desc()), "").collect(), key=lambda p: (p.sequence_id, p.offset))
+    places = np.array([place[p.doc_id] for p in pieces])
+    assert set(places) == set(range(1_200)) and np.abs(places - np.sort(places)).max() < 400
+    plain = packing.pack_documents(table).collect()
+    assert sorted(tuple(p[:5]) for p in pieces) == sorted(tuple(p[:5]) for p in plain)
+    filled = {}
+    for p in pieces:
+        assert p.offset == filled.get(p.sequence_id, 0)
+        filled[p.sequence_id] = p.offset + p.length
+    assert max(filled.values()) <= 1024
+
+
 def test_tightest_sequence_is_found():
     rng = np.random.default_rng(0)
     bins, plain = packing.OpenSequences(50), {}
