@@ -1,13 +1,13 @@
 """Main text of web pages by text-to-tag ratio.
 
 A streaming parser turns a page into lines, one per block element, each with
-its text, the number of tags in it and the region it stands in. Menus,
-adverts and the like are left out by what their elements say they are. The
-ratio of text to tags of each line is smoothed along the page with a Gaussian
-window; lines above a threshold form the content clusters. The article or
-main element that holds most of their text is the content region; on a page
-without one it reaches from the first to the last line of the clusters. All
-lines of the region are returned, short ones too.
+its text and the number of tags in it, and notes which lines each block spans.
+Menus, adverts and the like are left out by what their elements say they are.
+The ratio of text to tags of each line is smoothed along the page with a
+Gaussian window; lines above a threshold form the content clusters. If most of
+their text stands in article or main elements, the outermost of these that
+hold clusters are the content. Otherwise it reaches from the first to the last line
+of the clusters. All lines of the content are returned, short ones too.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,19 +57,20 @@ def _beside(attributes: list) -> bool:
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, region) for each line of a page."""
+    """Collects (text, tags, block) for each line of a page, and [parent, first line, end line] for each block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, int]]] = []
+        self.lines: list[tuple[str, int, int]] = []
+        self.blocks: list[list[int]] = [[-1, 0, -1]]  # the page itself; an end of -1 is that of the page
+        self.regions: list[int] = []  # outermost article and main elements
         self.parts: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, bool, tuple[int, int]]] = []  # name, left out, region
+        self.open: list[tuple[str, bool, int, bool]] = []  # name, left out, block, within a region
         self.opened: dict[str, int] = {}
-        self.regions = 0
 
-    def _state(self) -> tuple[bool, tuple[int, int]]:
-        return self.open[-1][1:] if self.open else (False, (0, 0))
+    def _state(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False)
 
     def _end_line(self) -> None:
         if self.parts:
@@ -80,8 +82,10 @@ class PageLines(HTMLParser):
 
     def _close(self, name: str) -> None:
         while self.open:
-            last = self.open.pop()[0]
+            last, _, block, _ = self.open.pop()
             self.opened[last] -= 1
+            if block != self._state()[1]:
+                self.blocks[block][2] = len(self.lines)
             if last == name:
                 return
 
@@ -97,14 +101,16 @@ class PageLines(HTMLParser):
             return
         if tag == "body" and self.opened.get("head"):
             self._close("head")
-        out, region = self._state()
+        out, block, inside = self._state()
         if not out:
             out = tag in LEFT_OUT or tag not in ("html", "body", "main") and _beside(attrs)
-            rank = 2 if tag == "article" else 1 if tag == "main" else 0
-            if rank > region[0]:  # an article within a main element is a region of its own
-                self.regions += 1
-                region = (rank, self.regions)
-        self.open.append((tag, out, region))
+            if not out and tag in BLOCKS:
+                self.blocks.append([block, len(self.lines), -1])
+                block = len(self.blocks) - 1
+                if tag in ("article", "main") and not inside:
+                    self.regions.append(block)
+                    inside = True
+        self.open.append((tag, out, block, inside))
         self.opened[tag] = self.opened.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -152,14 +158,13 @@ def main_text(html: str) -> str:
         return ""
     ratios = smooth([len(text) / max(1, tags) for text, tags, _ in page.lines])
     threshold = sum(ratios) / len(ratios) / 2
-    mass: dict[tuple[int, int], int] = {}
-    for (text, _, region), ratio in zip(page.lines, ratios):
-        mass[region] = mass.get(region, 0) + (len(text) if ratio >= threshold else 0)
-    best = max(mass, key=lambda region: (region[0], mass[region]))
-    if best[0]:
-        return " ".join(text for text, _, region in page.lines if region == best)
     content = [i for i, ratio in enumerate(ratios) if ratio >= threshold]
-    return " ".join(text for text, _, _ in page.lines[content[0]:content[-1] + 1])
+    mass = [0, *accumulate(len(text) if ratio >= threshold else 0 for (text, _, _), ratio in zip(page.lines, ratios))]
+    spans = [(start, end if end >= 0 else len(page.lines)) for _, start, end in map(page.blocks.__getitem__, page.regions)]
+    held = [(start, end) for start, end in spans if mass[end] > mass[start]]
+    if 2 * sum(mass[end] - mass[start] for start, end in held) < mass[-1]:
+        held = [(content[0], content[-1] + 1)]
+    return " ".join(text for start, end in held for text, _, _ in page.lines[start:end])
 
 
 def extract_main_text(pages: DataFrame, html_col="html", name="text") -> DataFrame:

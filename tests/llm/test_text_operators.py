@@ -238,6 +238,15 @@ def test_main_text(spark):
     assert sorted((r.page_id, r.n_chars) for r in got) == [(1, len(main)), (1, len(main)), (2, 0), (3, 0), (4, len(LONG))]
 
 
+def test_main_text_is_chosen_by_its_mass():
+    text = " ".join(f"<p>{prose(i, 30)}</p>" for i in range(12))
+    plain = " ".join(prose(i, 30) for i in range(12))
+    assert html_text.main_text(f"<div>{text}</div><article><h3>Teaser</h3></article>") == plain
+    assert html_text.main_text(f"<main>{text}<article>Teaser</article></main>") == plain + " Teaser"
+    assert html_text.main_text(f"<main><h1>Title</h1><article>{text}</article></main>") == "Title " + plain
+    assert html_text.main_text(f"<article>{text}</article><article>{text}</article>") == f"{plain} {plain}"
+
+
 def test_personal_data_by_form():
     """Made-up identifiers."""
     text = "é a@b.co_x@y.com @a.b@c.d 1.2.3.4.5.6.7.300 256.1.1.1x 4111-1111 1111 1111, 4111111111111112, +1 (017) 555-7713. +123"
