@@ -6,8 +6,8 @@ Menus, adverts and the like are left out by what their elements say they are.
 The ratio of text to tags of each line is smoothed along the page with a
 Gaussian window; lines above a threshold form the content clusters. If most of
 their text stands in article or main elements, the outermost of these that
-hold clusters are the content. Otherwise it reaches from the first to the last line
-of the clusters. All lines of the content are returned, short ones too.
+hold clusters are the content. Otherwise it is the smallest block around all
+clusters. All lines of the content are returned, short ones too.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ notification pagination popup promo promoted promotion related replies reply res
 sponsor sponsored subscribe subscription toolbar widget""".split())
 # After one of these, such a word tells what a part holds or lacks ("has-sidebar"), not what it is.
 HOLDS = frozenset("has have hide no not with without".split())
+LONG_LINE = 500  # characters that count towards a line's ratio, so that one huge paragraph does not raise the threshold
 _WORD = re.compile(r"[a-z]+|[0-9]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
@@ -89,6 +90,16 @@ class PageLines(HTMLParser):
             if last == name:
                 return
 
+    def block_around(self, first: int, end: int) -> tuple[int, int]:
+        """The lines of the smallest block that holds these and is more than a single line."""
+        block = self.lines[first][2]
+        while True:
+            parent, start, stop = self.blocks[block]
+            stop = stop if stop >= 0 else len(self.lines)
+            if parent < 0 or start <= first and stop >= end and stop - start > 1:
+                return start, stop
+            block = parent
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self._end_line()
@@ -156,14 +167,14 @@ def main_text(html: str) -> str:
     page._end_line()
     if not page.lines:
         return ""
-    ratios = smooth([len(text) / max(1, tags) for text, tags, _ in page.lines])
+    ratios = smooth([min(len(text), LONG_LINE) / max(1, tags) for text, tags, _ in page.lines])
     threshold = sum(ratios) / len(ratios) / 2
     content = [i for i, ratio in enumerate(ratios) if ratio >= threshold]
     mass = [0, *accumulate(len(text) if ratio >= threshold else 0 for (text, _, _), ratio in zip(page.lines, ratios))]
     spans = [(start, end if end >= 0 else len(page.lines)) for _, start, end in map(page.blocks.__getitem__, page.regions)]
     held = [(start, end) for start, end in spans if mass[end] > mass[start]]
     if 2 * sum(mass[end] - mass[start] for start, end in held) < mass[-1]:
-        held = [(content[0], content[-1] + 1)]
+        held = [page.block_around(content[0], content[-1] + 1)]
     return " ".join(text for start, end in held for text, _, _ in page.lines[start:end])
 
 

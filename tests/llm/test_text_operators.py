@@ -247,6 +247,14 @@ def test_main_text_is_chosen_by_its_mass():
     assert html_text.main_text(f"<article>{text}</article><article>{text}</article>") == f"{plain} {plain}"
 
 
+def test_main_text_keeps_all_around_a_very_long_paragraph():
+    parts = [prose(i, 25) for i in range(40)]
+    parts[20:20] = [prose(99, 7_000)]
+    body = "".join(f"<p>{part}</p>" for part in parts)
+    page = f"<div>Menu</div><div>{body}<ul><li>one</li><li>two</li></ul></div>"
+    assert html_text.main_text(page) == " ".join([*parts, "one", "two"])
+
+
 def test_personal_data_by_form():
     """Made-up identifiers."""
     text = "é a@b.co_x@y.com @a.b@c.d 1.2.3.4.5.6.7.300 256.1.1.1x 4111-1111 1111 1111, 4111111111111112, +1 (017) 555-7713. +123"
