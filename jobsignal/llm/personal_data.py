@@ -35,7 +35,6 @@ _BEFORE = re.compile(r"(\S{1,30})\s+(\S{1,30})\s*\Z")
 ROUNDS = 3
 CONFIDENT = 0.7
 LEAST_SEEDS = 5  # different seeds a pattern needs
-LEAST_SHARE = 1 / 2_000  # ... and their share of all; so at most 2,000 patterns of two words pass
 
 
 def luhn(digits: str) -> bool:
@@ -104,62 +103,69 @@ def instances(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(find, "pattern string, kind string, instance string")
 
 
-def learn_patterns(docs: DataFrame, text_col="text") -> dict[str, str]:
-    """Confident patterns and the kind of what follows them.
+def learn_patterns(docs: DataFrame, text_col="text") -> DataFrame:
+    """(pattern, of): confident patterns and the kind of what follows them.
 
-    The number of patterns is bounded, whatever the size of the corpus: each
-    holds at least ``LEAST_SHARE`` of all different pairs of pattern and seed.
+    A pattern passes by its own instances, whatever else the corpus holds, so
+    their number grows with the corpus; they stay in a table.
     """
     found = instances(docs.select(text_or_empty(text_col).alias("text")))
     edges = written(found.groupBy("pattern", "instance").agg(F.max("kind").alias("kind")), "contexts")
-    total = edges.where("kind is not null").count()
     support = F.count_if(F.col("kind").isNotNull())
     # Only patterns with enough seeds can pass, so the others leave the graph at once.
-    likely = edges.groupBy("pattern").agg(support.alias("seeds"), F.mode("kind", True).alias("of")) \
-        .where(F.col("seeds") >= max(LEAST_SEEDS, total * LEAST_SHARE))
-    graph = written(edges.join(F.broadcast(likely), "pattern"), "contexts")  # at most 1 / LEAST_SHARE patterns
+    likely = edges.groupBy("pattern").agg(support.alias("seeds"), F.mode("kind", True).alias("of")).where(F.col("seeds") >= LEAST_SEEDS)
+    graph = written(edges.join(likely, "pattern"), "contexts")
     instance = graph.groupBy("instance").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("score"))
     for _ in range(ROUNDS):
         pattern = graph.join(instance, "instance").groupBy("pattern").agg((F.sum("score") / (F.count("score") + 1)).alias("confidence"))
         doubt = F.sum(F.log1p(-F.least(F.col("confidence"), F.lit(0.999))))
         seed = F.max(F.col("kind").isNotNull().cast("double"))
-        instance = written(graph.join(F.broadcast(pattern), "pattern").groupBy("instance")
+        instance = written(graph.join(pattern, "pattern").groupBy("instance")
                            .agg(F.greatest(seed, 1 - F.exp(doubt)).alias("score")), "instances")
     pattern = graph.join(instance, "instance").groupBy("pattern").agg(
         (F.sum("score") / (F.count("score") + 1)).alias("confidence"), F.max("of").alias("of"))
-    return {r["pattern"]: r["of"] for r in pattern.where(F.col("confidence") >= CONFIDENT).collect()}
+    return written(pattern.where(F.col("confidence") >= CONFIDENT).select("pattern", "of"), "patterns")
 
 
-def find_personal_data(docs: DataFrame, patterns: dict[str, str] | None = None, id_col="doc_id", text_col="text") -> DataFrame:
+def find_personal_data(docs: DataFrame, patterns: DataFrame | None = None, id_col="doc_id", text_col="text") -> DataFrame:
     """One row per document: id, n_email, n_ip, n_card, n_phone, base_sha256, spans.
 
     The counts and the digest cover matches by form; ``spans`` adds what the
     patterns found. Spans are written ``kind:start:end`` in code points, by
-    kind in the order email, ip, card, phone, then by start. ``patterns``
-    defaults to those learnt from ``docs`` itself. NULL and empty texts have
-    no spans, repeated rows give repeated rows, an empty table gives an empty
-    result, and other columns are ignored.
+    kind in the order email, ip, card, phone, then by start. ``patterns`` has
+    the columns pattern and of, and defaults to those learnt from ``docs``
+    itself. NULL and empty texts have no spans, repeated rows give repeated
+    rows, an empty table gives an empty result, and other columns are ignored.
     """
     patterns = learn_patterns(docs, text_col) if patterns is None else patterns
     plain = docs.select(column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     kind_of = plain.schema["doc_id"].dataType.simpleString()
 
-    def line(spans: list[tuple[str, int, int]]) -> str:
-        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 base = base_spans(text)
-                more = [(patterns[before], *span) for span in (unseen(text, base) if patterns else ())
-                        if (before := context(text, span[0])) in patterns]
+                line = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base)
+                more = [{"pattern": before, "start": start, "end": end} for start, end in unseen(text, base) if (before := context(text, start))]
                 kinds = [kind for kind, _, _ in base]
-                rows.append((*map(kinds.count, KINDS), hashlib.sha256(line(base).encode()).hexdigest(),
-                             line(sorted(base + more, key=lambda s: (KINDS.index(s[0]), s[1])))))
-            found = pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
+                rows.append((*map(kinds.count, KINDS), hashlib.sha256(line.encode()).hexdigest(), line, more))
+            found = pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "more"])
             found.insert(0, "doc_id", batch["doc_id"].array)
             yield found
 
-    return plain.mapInPandas(find, f"doc_id {kind_of}, n_email long, n_ip long, n_card long, n_phone long, "
-                                   "base_sha256 string, spans string").withColumnRenamed("doc_id", id_col)
+    # Written, so that the row numbers that join unseen identifiers to their documents stay the same.
+    marked = written(plain.mapInPandas(find, f"doc_id {kind_of}, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
+                                             "spans string, more array<struct<pattern: string, start: long, end: long>>")
+                     .withColumn("nth", F.monotonically_increasing_id()), "personal_data")
+    added = (marked.select("nth", F.inline("more")).join(patterns, "pattern")
+             .groupBy("nth").agg(F.collect_list(F.concat_ws(":", "of", "start", "end")).alias("added")))
+    order = F.array(*map(F.lit, KINDS))
+
+    def place(span):
+        parts = F.split(span, ":")
+        return F.struct(F.array_position(order, parts[0]).alias("kind"), parts[1].cast("long").alias("start"), span.alias("span"))
+
+    every = F.array_sort(F.transform(F.concat(F.filter(F.split("spans", ","), lambda s: s != ""), F.col("added")), place))
+    spans = F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.array_join(F.transform(every, lambda s: s["span"]), ","))
+    return marked.join(added, "nth", "left").select(F.col("doc_id").alias(id_col), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", spans.alias("spans"))

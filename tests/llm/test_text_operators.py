@@ -277,6 +277,14 @@ def test_personal_data_by_context(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_personal_data_phrases_are_learnt_in_a_large_corpus_too(spark):
+    """Made-up addresses: a phrase with six of them, among 15,000 after another one."""
+    rows = [(i, " ".join(f"reach us: u{i}x{j}@example.com" for j in range(100))) for i in range(150)]
+    rows += [(1_000 + i, f"so mail me: user{i}@example.com or a@b.org") for i in range(6)] + [(2_000, "a@b.org so mail me: user98/example9")]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(got) == len(rows) and got[2_000] == "email:0:7,email:20:35"
+
+
 def test_archives_round_trip(spark, tmp_path):
     same, tricky = "copy " * 40, "x\r\n\r\nWARC/1.1\r\n\r\n" * 9
     rows = [(1, "http://b.org/1", same), (2, "http://a.org/x y\r\nz", same), (3, "http://a.org/", "short"), (4, "http://a.org/", "short"),
