@@ -36,7 +36,7 @@ def direct(rows, longest, least, top):
 def rows():
     """Repeated rows, NULLs, empty texts, texts of punctuation, a long one, ties, and languages that share phrases."""
     rows = [("Machine learning is fun. New York, new\tYORK; É É é", "en", "x", 1)] * 7 + [(None, "en", "x", 1), ("", None, "x", 1), (".,;:!?\n\r", None, "x", 1)]
-    rows += [("machine  learning\nis  not", None, None, None)] * 6 + [("a a a a a a", "fr", "x", 1)] * 3
+    rows += [("machine  learning\nis  not", None, None, None)] * 6 + [("a a a a a a", "fr\tca", "x", 1)] * 3
     rows += [(" ".join(f"w{i * i % 23}" for i in range(20_000)), "long", "x", 1)]
     return rows + [("san  francisco bay area " * 3 + f"t{i}", "en", "x", 1) for i in range(5)]
 
