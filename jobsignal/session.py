@@ -53,10 +53,8 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="jobsignal-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="jobsignal-"))
+    return sc.getCheckpointDir()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -76,6 +74,18 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the work root and read back.
+
+    For results that are joined with themselves round after round: a
+    checkpoint would keep the size Spark estimated for the plan, which such
+    rounds multiply.
+    """
+    path = job_folder(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system it names."""
     sc = spark.sparkContext

@@ -12,7 +12,6 @@ def spark(tmp_path_factory):
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         folder = str(tmp_path_factory.mktemp("checkpoints"))
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
