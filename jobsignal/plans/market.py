@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsignal.functions import calendar as cal
-from jobsignal.operators import history, market, tagging
+from jobsignal.operators import history, market, openings, tagging
 from jobsignal.plans import inputs
 from jobsignal.plans.insight_job import folder_for
 from jobsignal.plans.tags import EXTRACTED_CTE, tagged_cte
@@ -56,6 +56,22 @@ SELECT month, category, count(*) FILTER (WHERE arrived < month + INTERVAL 1 MONT
 FROM s GROUP BY 1, 2
 """
 
+OPEN_POSTINGS_SQL = _latest_cte("posting_id") + """,
+crawls AS (SELECT DISTINCT posting_id, timezone('UTC', crawled_at) AS c FROM ext),
+gaps AS (SELECT *, lag(c) OVER w AS before, lead(c) OVER w AS after FROM crawls WINDOW w AS (PARTITION BY posting_id ORDER BY c)),
+changes AS (SELECT posting_id, c AS instant, 1 AS change FROM gaps WHERE before IS NULL OR c - before > INTERVAL 720 HOUR
+            UNION ALL
+            SELECT posting_id, c + INTERVAL 720 HOUR, -1 FROM gaps WHERE after IS NULL OR after - c > INTERVAL 720 HOUR),
+by_category AS (SELECT category, instant, sum(change) AS change
+                FROM changes JOIN (SELECT DISTINCT posting_id, category FROM cats JOIN cur USING (rid)) USING (posting_id) GROUP BY ALL),
+months AS (SELECT category, unnest(generate_series(date_trunc('month', min(instant)), date_trunc('month', max(instant)), INTERVAL 1 MONTH)) AS instant, 0 AS change
+           FROM by_category GROUP BY category),
+open AS (SELECT category, instant, sum(change) OVER (PARTITION BY category ORDER BY instant) AS n FROM (FROM by_category UNION ALL FROM months))
+SELECT CAST(date_trunc('month', instant) AS DATE) AS month, category, CAST(max(n) AS BIGINT) AS peak,
+       timezone('UTC', first(instant ORDER BY n DESC, instant)) AS peak_at
+FROM open GROUP BY 1, 2 HAVING max(n) > 0
+"""
+
 SALARY_BY_LANGUAGE_SQL = _latest_cte("posting_id") + """,
 b AS (SELECT rid, language, unnest(salary_buckets) AS bucket
       FROM (SELECT rid, salary_buckets, unnest(languages) AS language FROM cur))
@@ -136,3 +152,9 @@ def market_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = folder_for(spark, "market_report_job", data_dir)
     report.write.mode(save_mode(spark, path)).parquet(path)
     return spark.read.schema(report.schema).parquet(path)
+
+
+def open_postings_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most postings open at one time, per skill category and month."""
+    tagged = tagging.tag_family(tables.postings(spark, data_dir), inputs.vocabulary(spark, data_dir), "skills")
+    return openings.open_postings_over_time(tagged, tables.skill_categories(spark, data_dir), open_hours=720)

@@ -61,6 +61,7 @@ CASES = {
     "market_report_job": (market.market_report_job, market.MARKET_REPORT_SQL),
     "salary_by_language": (market.salary_by_language, market.SALARY_BY_LANGUAGE_SQL),
     "skill_adoption": (market.skill_adoption, market.SKILL_ADOPTION_SQL),
+    "open_postings_over_time": (market.open_postings_over_time, market.OPEN_POSTINGS_SQL),
     "posting_history_merge": (archives.posting_history_merge, archives.POSTING_HISTORY_SQL),
     "monthly_archive_job": (archives.monthly_archive_job, archives.MONTHLY_ARCHIVE_SQL),
     "json_sink": (export.json_sink, tags.EXTRACT_POSTINGS_SQL),
