@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsignal.operators.vocabulary import Vocabulary
 from jobsignal.session import job_folder
 from jobsignal.sources import tables
-from jobsignal.streaming import jobs
+from jobsignal.streaming import jobs, withdrawals
 
 
 def _setup(spark: SparkSession, data_dir: str, name: str):
@@ -60,3 +60,10 @@ def stream_late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame
     source, folder = _setup(spark, data_dir, "stream_late_arrival_monitor")
     jobs.late_arrivals_stream(spark, source, f"{folder}/result", f"{folder}/checkpoint")
     return jobs.read_late_arrivals(spark, f"{folder}/result")
+
+
+def posting_withdrawal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings not crawled again for 30 days."""
+    source, folder = _setup(spark, data_dir, "posting_withdrawal_stream")
+    withdrawals.withdrawal_stream(spark, source, f"{folder}/sink", f"{folder}/checkpoint")
+    return withdrawals.read_withdrawals(spark, f"{folder}/sink")
