@@ -213,12 +213,12 @@ def range_buckets(low: Column, high: Column, settings: SalarySettings = DEFAULT_
 
     Empty when the lower bucket exceeds the upper one. NULL bounds give [].
     """
-    w = settings.bucket_width
-    a = F.floor(low / F.lit(w)) * F.lit(w)
-    b = F.least(F.floor(high / F.lit(w)), F.lit(settings.top_index)) * F.lit(w)
+    w, top = F.lit(settings.bucket_width), F.lit(settings.top_index)
+    first, last = F.floor(low / w), F.least(F.floor(high / w), top)
+    # Numbers of buckets are compared and capped before they are multiplied, which amounts near 2^63 would not survive.
     return F.when(
-        low.isNotNull() & high.isNotNull() & (a <= b),
-        F.sequence(a.cast("int"), b.cast("int"), F.lit(w)),
+        low.isNotNull() & high.isNotNull() & (first <= last),
+        F.sequence((F.least(first, top) * w).cast("int"), (last * w).cast("int"), w),
     ).otherwise(F.array().cast("array<int>"))
 
 

@@ -52,22 +52,26 @@ def extract_files(files: DataFrame, vocab: Vocabulary, settings: SalarySettings
 
 
 def run_posting_insight_job(spark: SparkSession, files: DataFrame, vocab: Vocabulary, taxonomy: DataFrame,
-                            out_dir: str, settings: SalarySettings = DEFAULT_SALARY) -> DataFrame:
-    """Run the job into ``out_dir``; returns the extracted rows as written."""
+                            out_dir: str, settings: SalarySettings = DEFAULT_SALARY, supersede: bool = False) -> DataFrame:
+    """Run the job into ``out_dir``; returns the extracted rows as written.
+
+    A job that runs every night into one folder supersedes its earlier outputs.
+    """
     extracted_dir = f"{out_dir}/extracted"
-    write_json_lines(extract_files(files, vocab, settings), extracted_dir)
+    write_json_lines(extract_files(files, vocab, settings), extracted_dir, supersede)
     extracted = read_json_lines(spark, extracted_dir, EXTRACTED_FILE_SCHEMA)
 
     publish = docs.json_documents(extracted.drop("skills"), keep=[])
-    docs.write_bulk_files(docs.bulk_lines(publish, POSTINGS_INDEX), f"{out_dir}/{POSTINGS_INDEX}")
+    docs.write_bulk_files(docs.bulk_lines(publish, POSTINGS_INDEX), f"{out_dir}/{POSTINGS_INDEX}", supersede)
     categories = docs.json_documents(demand.category_counts_from(extracted, taxonomy), ["category", "mentions"], keep=[])
-    docs.write_bulk_files(docs.bulk_lines(categories, CATEGORY_INDEX), f"{out_dir}/{CATEGORY_INDEX}")
+    docs.write_bulk_files(docs.bulk_lines(categories, CATEGORY_INDEX), f"{out_dir}/{CATEGORY_INDEX}", supersede)
     return extracted
 
 
-def posting_folder_job(spark: SparkSession, pattern: str, vocab: Vocabulary, taxonomy: DataFrame, out_dir: str) -> DataFrame:
+def posting_folder_job(spark: SparkSession, pattern: str, vocab: Vocabulary, taxonomy: DataFrame, out_dir: str,
+                       supersede: bool = False) -> DataFrame:
     """The batch job on the JSON files at a path pattern; returns mentions per skill category."""
-    extracted = run_posting_insight_job(spark, read_file_texts(spark, pattern), vocab, taxonomy, out_dir)
+    extracted = run_posting_insight_job(spark, read_file_texts(spark, pattern), vocab, taxonomy, out_dir, supersede=supersede)
     return demand.category_counts_from(extracted, taxonomy)
 
 

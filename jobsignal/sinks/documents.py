@@ -6,7 +6,8 @@ present, arrays stay arrays and timestamps become ISO-8601 UTC strings.
 
 Bulk-load files hold two lines per document, an action naming the index (and
 the document id when there is one, so a rerun replaces instead of adding)
-then the document. A second export of the same run replaces the first.
+then the document. A second export of the same run replaces the first, and an
+export can supersede what other runs left in the folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsignal.sinks.versions import save_mode
+from jobsignal.sinks.versions import read_target, write_target
 
 # to_json options: keep NULL fields, and write instants in UTC whatever the
 # session time zone is.
@@ -49,9 +50,10 @@ def bulk_lines(docs: DataFrame, index: str, id_col: str | None = None) -> DataFr
     return docs.select(F.concat(action, F.lit("\n"), F.col("document")).alias("value"))
 
 
-def write_bulk_files(lines: DataFrame, path: str) -> None:
-    """Write bulk-load text files, replacing what this run exported there before."""
-    lines.write.mode(save_mode(lines.sparkSession, path)).text(path)
+def write_bulk_files(lines: DataFrame, path: str, supersede: bool = False) -> None:
+    """Write bulk-load text files, replacing what this run exported there before, or superseding whatever is there."""
+    folder, mode = write_target(lines.sparkSession, path, supersede)
+    lines.write.mode(mode).text(folder)
 
 
 def read_bulk_documents(spark, path: str) -> DataFrame:
@@ -61,7 +63,7 @@ def read_bulk_documents(spark, path: str) -> DataFrame:
     line is a document. ``action`` holds the action line's metadata struct
     as JSON; pairing is not needed since each folder holds one index.
     """
-    lines = spark.read.text(path).where(F.col("value") != "")
+    lines = spark.read.text(read_target(spark, path)).where(F.col("value") != "")
     is_action = F.get_json_object("value", "$.index._index").isNotNull() & (
         F.json_object_keys("value") == F.array(F.lit("index")))
     return lines.select(F.col("value").alias("document"), is_action.alias("_action")) \

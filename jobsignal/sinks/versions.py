@@ -1,6 +1,8 @@
 """Output folders: replaced within a run, or versioned.
 
 Result folders hold one copy, which a second write of the same run replaces.
+To a folder that other runs write as well, a result can be written so that it
+supersedes what is there: as a version, which readers then take instead.
 Tables that later runs extend are versioned instead: each write goes to a new
 folder ``<path>/version=<id>``, ids growing with time; Spark's committer marks
 a complete write with ``_SUCCESS``, and readers take the newest complete
@@ -45,6 +47,16 @@ def save_mode(spark: SparkSession, path: str) -> str:
     return "errorifexists"
 
 
+def write_target(spark: SparkSession, path: str, supersede: bool) -> tuple[str, str]:
+    """(folder, save mode) for a result; ``supersede`` lets it take the place of anything written to ``path`` before."""
+    return (new_version(path), "errorifexists") if supersede else (path, save_mode(spark, path))
+
+
+def read_target(spark: SparkSession, path: str) -> str:
+    """The folder that holds the current result written to ``path``."""
+    return next(newest_versions(spark, path), path)
+
+
 def new_version(path: str, whole: bool = False) -> str:
     """A fresh version folder under ``path``; later calls sort after earlier ones.
 

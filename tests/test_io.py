@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsignal.operators.extract import EXTRACTED_SCHEMA
+from jobsignal.plans import demand, export
 from jobsignal.sinks import documents as docs
 from jobsignal.sinks.json_files import read_json_lines, write_json_lines
 from jobsignal.sources.crawl_json import read_posting_files, scan_json_content
@@ -87,6 +88,32 @@ def test_folders_of_others_are_never_overwritten(spark, tmp_path):
     assert spark.read.json(path).count() == 3
 
 
+def test_results_can_supersede_those_of_others(spark, tmp_path):
+    """Earlier content of the folder stays, but readers see the newest result alone."""
+    path = str(tmp_path / "nightly")
+    write_json_lines(spark.range(3), path)
+    spark.range(7).write.mode("append").json(path)  # by somebody else
+    for n in (5, 2):
+        write_json_lines(spark.range(n), path, supersede=True)
+        assert read_json_lines(spark, path, "id long").count() == n
+    lines = docs.bulk_lines(docs.json_documents(spark.range(4)), "numbers")
+    docs.write_bulk_files(lines, path, supersede=True)
+    assert sorted(json.loads(r.document)["id"] for r in docs.read_bulk_documents(spark, path).collect()) == [0, 1, 2, 3]
+
+
+def test_exported_documents_are_the_postings_and_categories(spark, sf_small):
+    exported = {}
+    for row in export.index_export(spark, sf_small).collect():
+        exported.setdefault(row.index_name, []).append(json.loads(row.document))
+    def key(document):
+        return json.dumps(document, sort_keys=True)
+    postings = [json.loads(r.document) for r in export.json_documents(spark, sf_small).collect()]
+    assert sorted(exported["recruit"], key=key) == sorted(postings, key=key) and postings
+    assert {d["category"]: d["mentions"] for d in exported["grouped_knowledges"]} == dict(map(tuple, demand.category_counts(spark, sf_small).collect()))
+    upserted = {r.doc_id: json.loads(r.document) for r in export.recruit_index_upsert(spark, sf_small).collect()}
+    assert set(upserted) == {d["posting_id"] for d in postings} and all(d in postings for d in upserted.values())
+
+
 def test_documents_keep_nulls_and_utc(spark):
     ts = dt.datetime(2026, 5, 1, 10, 20, 30, 123456, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(7, ts, None, [])], "posting_id bigint, crawled_at timestamp, company string, "

@@ -76,3 +76,12 @@ def test_mention_sequence_numbers(spark):
 def test_large_dong_amounts_divide_exactly(spark):
     row = spark.range(1).select(dong_millions(F.lit("999.999.999.999.999.999"))).first()
     assert row[0] == 999_999_999_999
+
+
+def test_no_amount_stops_a_job(spark):
+    largest, above = 2 ** 63 - 1, 2 ** 63
+    texts = [f"{largest}-5 triệu", f"{largest}-{largest} triệu", f"{above}-5 triệu", f"5-{largest} triệu", f"5-{largest}", f"{largest} triệu",
+             f"{largest} đồng", f"${largest}", f"{largest} USD", f"lương từ {largest}", "120 - 150 triệu", "10-12 triệu"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "posting_id bigint, benefits string").withColumn("crawled_at", F.lit(None).cast("timestamp"))
+    buckets = {r.posting_id: r.salary_buckets for r in sal.salary_buckets(df).collect()}
+    assert buckets[0] == [] and buckets[10] == [] and buckets[11] == [10] and len(buckets) == len(texts)
