@@ -17,13 +17,14 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from jobsignal.llm.common import column, text_or_empty
 
@@ -103,10 +104,24 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, capacity) for start in range(first, length, capacity))]
 
 
+@lru_cache(maxsize=2)
+def plain_tokenizer(path: str) -> Tokenizer:
+    """A slower encoder with the same results, which takes texts that the other refuses, such as a million spaces in a row."""
+    return Tokenizer.from_file(path)
+
+
 def _encoder(path: str, end_id: int):
     """A function from a text to its token ids and ``end_id``, as little-endian 32-bit numbers."""
-    encode, end = partial(byte_level_encoding(path).encode, allowed_special="all"), array.array("I", [end_id]).tobytes()
-    return lambda text: array.array("I", encode(text)).tobytes() + end
+    fast, end = byte_level_encoding(path), array.array("I", [end_id]).tobytes()
+
+    def encode(text: str) -> bytes:
+        try:
+            ids = fast.encode(text, allowed_special="all")
+        except ValueError:
+            ids = plain_tokenizer(path).encode(text, add_special_tokens=False).ids
+        return array.array("I", ids).tobytes() + end
+
+    return encode
 
 
 def _placed(ids: pa.ChunkedArray, pieces: np.ndarray, sequence: np.ndarray, offset: np.ndarray) -> pa.Table:

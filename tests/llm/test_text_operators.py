@@ -127,7 +127,8 @@ def test_mixing_stays_within_a_block_of_the_weights(spark, docs, none):
 def test_packing(docs, none):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    docs = docs.unionByName(docs.where("doc_id = 7").withColumn("text", F.lit("ends here <|endoftext|> goes on")))
+    for text in ("ends here <|endoftext|> goes on", "far" + " " * 1_000_000 + "apart"):
+        docs = docs.unionByName(docs.where("doc_id = 8").withColumn("text", F.lit(text)))
     pieces = packing.pack_documents(docs, capacity=64).collect()
     want = []
     for r in docs.collect():
@@ -255,6 +256,30 @@ def test_main_text_keeps_all_around_a_very_long_paragraph():
     assert html_text.main_text(page) == " ".join([*parts, "one", "two"])
 
 
+def test_main_text_survives_names_that_most_of_the_page_goes_by():
+    parts = ["<h1>Title</h1>", *(f"<p>{prose(i, 30)}</p>" for i in range(5))]
+    text, plain = "".join(parts), "Title " + " ".join(prose(i, 30) for i in range(5))
+    menu, comments = "<nav><a>Menu</a></nav>", f"<div class='comments'><p>{prose(9, 60)}</p></div>"
+    pages = [f"<div class='elementor-widget'>{text}</div>", "".join(f"<div class='elementor-widget'>{part}</div>" for part in parts),
+             f"<div class='wrapper header-fixed'>{menu}<article>{text}</article></div>", f"<article class='post share-enabled'>{text}</article>",
+             f"<div class='single comments-open'>{text}{comments}</div>", f"<form><div class='menu'>Menu</div>{text}<input></form>{comments}"]
+    assert [html_text.main_text(f"<body>{page}<footer>End</footer></body>") for page in pages] == [plain] * len(pages)
+
+
+def test_main_text_of_pages_without_telling_names(spark, sf_medium):
+    """Given pages whose every part is a nameless div: ratios alone find the article."""
+    pages = [r.html for r in spark.read.parquet(f"{sf_medium}/pages.parquet").collect()]
+    nameless = [re.sub(r' (class|id|role)="[^"]*"', "", re.sub(r"<(/?)(article|nav|footer|header|aside|main)\b", r"<\1div", page)) for page in pages]
+    both = [(html_text.main_text(a), html_text.main_text(b)) for a, b in zip(pages, nameless)]
+    assert all(named in without for named, without in both)
+    assert sum(named == without for named, without in both) >= 0.95 * len(both)
+
+
+def test_added_text_never_takes_a_name_that_exists(spark):
+    pages = spark.createDataFrame([("<p>Some text.</p>", "theirs")], "html string, text string")
+    assert html_text.extract_main_text(pages).first().asDict() == {"html": "<p>Some text.</p>", "text": "theirs", "text_": "Some text."}
+
+
 def test_personal_data_by_form():
     """Made-up identifiers."""
     text = "é a@b.co_x@y.com @a.b@c.d 1.2.3.4.5.6.7.300 256.1.1.1x 4111-1111 1111 1111, 4111111111111112, +1 (017) 555-7713. +123"
