@@ -12,7 +12,9 @@ from jobsignal.plans import inputs
 from jobsignal.plans.history import current_postings
 from jobsignal.plans.insight_job import CATEGORY_INDEX, POSTINGS_INDEX, folder_for
 from jobsignal.plans.tags import EXTRACTED_CTE
+from jobsignal.session import job_folder
 from jobsignal.sinks import documents as docs
+from jobsignal.sinks.bulk_source import BulkDocuments
 from jobsignal.sinks.json_files import read_json_lines, write_json_lines
 from jobsignal.sinks.versions import new_version
 from jobsignal.sources import tables
@@ -85,3 +87,13 @@ def recruit_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     docs.write_bulk_files(docs.bulk_lines(keyed, POSTINGS_INDEX, id_col="posting_id"), out)
     return docs.read_bulk_documents(spark, out).select(
         F.get_json_object("document", "$.posting_id").cast("bigint").alias("doc_id"), "document")
+
+
+def bulk_source_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published postings written through the bulk-load data source, as action and document lines, and read back."""
+    spark.dataSource.register(BulkDocuments)
+    path = job_folder(spark, "bulk_source_export", fresh=True)
+    published = publish_postings(inputs.extracted(spark, data_dir))
+    lines = docs.bulk_lines(docs.json_documents(published, PUBLISHED_COLUMNS, keep=["posting_id"]), POSTINGS_INDEX, id_col="posting_id")
+    lines.write.format("bulk_documents").mode("append").save(path)
+    return spark.read.format("bulk_documents").load(path)
