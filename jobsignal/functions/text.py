@@ -53,6 +53,11 @@ def _nfkc_batch(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFKC")
 
 
+@F.pandas_udf(T.StringType())
+def _nfc_batch(s: pd.Series) -> pd.Series:
+    return s.str.normalize("NFC")
+
+
 @F.pandas_udf(T.BooleanType())
 def _differs_from_nfc_batch(s: pd.Series) -> pd.Series:
     return (s.str.normalize("NFC") != s).where(s.notna(), None)
@@ -64,6 +69,12 @@ def nfkc(c) -> Column:
     return F.coalesce(_nfkc_batch(F.when(~is_ascii(c), c)), c)
 
 
+def nfc(c) -> Column:
+    """NFC normal form; NULL stays NULL. ASCII values bypass Python."""
+    c = _col(c)
+    return F.coalesce(_nfc_batch(F.when(~is_ascii(c), c)), c)
+
+
 def differs_from_nfc(c) -> Column:
     """True when the value is not in NFC form; NULL and ASCII give false."""
     c = _col(c)

@@ -45,7 +45,7 @@ def without_accents(text: Column) -> Column:
 
 def name_words(name: Column, legal_forms=LEGAL_FORMS) -> Column:
     """The words of a lower-cased name that tell employers apart."""
-    words = F.regexp_extract_all(without_accents(name), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    words = F.regexp_extract_all(without_accents(name), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
     return F.filter(words, lambda word: ~word.isin(*legal_forms)) if legal_forms else words
 
 
