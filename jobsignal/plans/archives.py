@@ -1,7 +1,8 @@
 """Tables that keep every version of a posting: content history and monthly archive.
 
-Both take batches in any order and more than once. A batch rewrites only the
-partitions it brings rows for (``PartitionedTable``).
+Both take batches in any order and more than once. The history keeps each
+batch as a layer that readers put in its place (``LayeredTable``); the archive
+rewrites the months a batch brings rows for (``PartitionedTable``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from jobsignal.operators.vocabulary import Vocabulary
 from jobsignal.plans import inputs
 from jobsignal.plans.current_table import arrival_batches
 from jobsignal.session import job_folder
+from jobsignal.sinks.layers import LayeredTable
 from jobsignal.sinks.versions import PartitionedTable
 from jobsignal.sources import tables
 
@@ -46,44 +48,35 @@ def _differs(column: str, window) -> F.Column:
     return ~F.col(column).eqNullSafe(F.lag(column).over(window))
 
 
-class PostingHistory:
-    """Runs of equal consecutive versions of each posting, with the crawl times in each run.
+def content_runs(versions: DataFrame) -> DataFrame:
+    """Runs of equal consecutive versions (posting_id, texts, crawl_times), formed from other runs.
 
-    Postings are spread over ``buckets`` by a hash of their id. A late version
-    is put in its place by taking the runs of its bucket apart and forming
-    them anew.
+    Runs are taken apart into versions first, so a late one splits or extends
+    those that are there.
     """
+    by_time = Window.partitionBy("posting_id").orderBy("crawled_at")
+    starts = F.row_number().over(by_time) == 1
+    for text in TEXTS:
+        starts = starts | _differs(text, by_time)
+    numbered = (versions.select("posting_id", F.explode("crawl_times").alias("crawled_at"), *TEXTS)
+                .withColumn("_starts", starts.cast("int")).withColumn("_run", F.sum("_starts").over(by_time)))
+    return (numbered.groupBy("posting_id", "_run")
+            .agg(*[F.first(text).alias(text) for text in TEXTS], F.array_sort(F.collect_set("crawled_at")).alias("crawl_times"))
+            .drop("_run"))
+
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.table, self.buckets = PartitionedTable(spark, path, "bucket"), buckets
+class PostingHistory:
+    """Runs of equal consecutive versions of each posting, with the crawl times in each run."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = LayeredTable(spark, path, content_runs)
 
     def merge(self, batch: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64("posting_id"), F.lit(self.buckets)).cast("int").alias("bucket")
-        versions = batch.select("posting_id", "crawled_at", *TEXTS, bucket)
-        touched = {str(r.bucket) for r in versions.select("bucket").distinct().collect()}
-        if not touched:
-            return
-        known = self.table.partitions(touched)
-        if known is not None:
-            versions = versions.unionByName(known.withColumn("crawled_at", F.explode("crawl_times")).select(versions.columns))
-        self.table.replace(self._runs(versions))
-
-    @staticmethod
-    def _runs(versions: DataFrame) -> DataFrame:
-        by_time = Window.partitionBy("bucket", "posting_id").orderBy("crawled_at")
-        starts = F.row_number().over(by_time) == 1
-        for text in TEXTS:
-            starts = starts | _differs(text, by_time)
-        numbered = versions.withColumn("_starts", starts.cast("int")).withColumn("_run", F.sum("_starts").over(by_time))
-        return (numbered.groupBy("bucket", "posting_id", "_run")
-                .agg(*[F.first(text).alias(text) for text in TEXTS], F.array_sort(F.collect_set("crawled_at")).alias("crawl_times"))
-                .drop("_run"))
+        self.table.merge(content_runs(batch.select("posting_id", F.array("crawled_at").alias("crawl_times"), *TEXTS)))
 
     def read(self) -> DataFrame:
         """One row per run: when it held, its texts, its number of versions, and the texts that differ from the run before."""
-        runs = self.table.partitions()
-        if runs is None:
-            raise FileNotFoundError(self.table.path)
+        runs = self.table.read()
         by_time = Window.partitionBy("posting_id").orderBy("valid_from")
         first = F.row_number().over(by_time) == 1
         changed = F.array_compact(F.array(*[F.when(~first & _differs(text, by_time), F.lit(text)) for text in sorted(TEXTS)]))
@@ -128,7 +121,7 @@ class MonthlyArchive:
 
 def posting_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing table in arrival batches, the newest first and one of them twice; returns the content history."""
-    history = PostingHistory(spark, job_folder(spark, "posting_history", fresh=True), buckets=16)
+    history = PostingHistory(spark, job_folder(spark, "posting_history", fresh=True))
     batches = arrival_batches(tables.postings(spark, data_dir, heavy=False))
     for batch in [*reversed(batches), *batches[:1]]:
         history.merge(batch)

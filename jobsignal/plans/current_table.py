@@ -1,20 +1,16 @@
 """The current-postings table: each posting's latest crawled version, upserted.
 
-Rows are spread over ``n`` buckets by ``pmod(xxhash64(posting_id), n)``; choose
-``n`` so that a bucket holds up to about a gigabyte, which one task writes. The
-layout is ``<path>/version=<id>/bucket=<k>/``: a merge extracts the batch
-(narrow), reduces it to one row per posting_id, reads only the buckets the
-batch touches, resolves each posting to its latest version, and writes those
-buckets as a new version. The table is, per bucket, its newest complete
-version; nothing is overwritten or deleted, so a merge stopped half-way
-leaves the table as it was. Every row keeps the set of crawl times seen, so
-``versions`` counts distinct crawls across merges, and merging the same rows
-again, or an older version late, changes nothing.
+A merge extracts the batch (narrow), reduces it to one row per posting and
+writes these rows as a layer of their own (``LayeredTable``), so what it
+writes grows with the batch and not with the table. Readers take each
+posting's latest version from all layers. Every row keeps the set of crawl
+times seen, so ``versions`` counts distinct crawls across merges, and merging
+the same rows again, or an older version late, changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsignal.config import DEFAULT_SALARY, SalarySettings
@@ -22,60 +18,40 @@ from jobsignal.operators.extract import extract_postings
 from jobsignal.operators.vocabulary import Vocabulary
 from jobsignal.plans.incremental import arrival_cutoffs
 from jobsignal.session import job_folder
-from jobsignal.sinks.versions import PartitionedTable
+from jobsignal.sinks.layers import LayeredTable
 from jobsignal.sources import tables
 
 CURRENT_COLUMNS = ("posting_id", "crawled_at", "company", "frameworks", "languages", "design_patterns",
                    "skills", "salary_buckets")
 
 
-class CurrentPostingsTable:
-    def __init__(self, spark: SparkSession, path: str, vocab: Vocabulary, buckets: int = 64,
-                 settings: SalarySettings = DEFAULT_SALARY):
-        self.table = PartitionedTable(spark, path, "bucket")
-        self.vocab, self.buckets, self.settings = vocab, buckets, settings
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The latest row of each posting, with all crawl times seen of it."""
+    rest = [c for c in CURRENT_COLUMNS if c not in ("posting_id", "crawled_at")]
+    return (rows.groupBy("posting_id")
+            .agg(F.max(F.struct("crawled_at", *rest)).alias("latest"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("crawl_times")))).alias("crawl_times"))
+            .select("posting_id", "latest.*", "crawl_times"))
+
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("posting_id"), F.lit(self.buckets)).cast("int")
+class CurrentPostingsTable:
+    def __init__(self, spark: SparkSession, path: str, vocab: Vocabulary, settings: SalarySettings = DEFAULT_SALARY):
+        self.table = LayeredTable(spark, path, latest_versions)
+        self.vocab, self.settings = vocab, settings
 
     def read(self) -> DataFrame:
         """One row per posting_id with its latest version and version count."""
-        rows = self.table.partitions()
-        if rows is None:
-            raise FileNotFoundError(self.table.path)
-        return rows.select(*CURRENT_COLUMNS, F.size("crawl_times").cast("bigint").alias("versions"))
+        return self.table.read().select(*CURRENT_COLUMNS, F.size("crawl_times").cast("bigint").alias("versions"))
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert a batch of landing rows (postings schema)."""
-        extracted = (extract_postings(batch, self.vocab, self.settings)
-                     .withColumn("crawl_times", F.array("crawled_at"))
-                     .withColumn("bucket", self._bucket()))
-        incoming = self._resolve(extracted)
-        touched = {str(r.bucket) for r in batch.select(self._bucket().alias("bucket")).distinct().collect()}
-        if not touched:
-            return
-        existing = self.table.partitions(touched)
-        if existing is not None:
-            incoming = self._resolve(existing.unionByName(incoming))
-        self.table.replace(incoming)
+        extracted = extract_postings(batch, self.vocab, self.settings).withColumn("crawl_times", F.array("crawled_at"))
+        self.table.merge(latest_versions(extracted))
 
     def compact(self) -> None:
-        """Bring all buckets into one version again after many merges."""
+        """Bring all layers into one, so that readers have nothing to resolve."""
         self.table.compact()
 
-    @staticmethod
-    def _resolve(rows: DataFrame) -> DataFrame:
-        """Latest row per posting_id, with the union of crawl times seen."""
-        by_post = Window.partitionBy("posting_id")
-        latest = by_post.orderBy(F.desc("crawled_at"))
-        return (
-            rows.withColumn("crawl_times", F.array_sort(F.array_distinct(
-                F.flatten(F.collect_list("crawl_times").over(by_post)))))
-            .withColumn("_rn", F.row_number().over(latest))
-            .where(F.col("_rn") == 1).drop("_rn")
-            .select(*CURRENT_COLUMNS, "crawl_times", "bucket")
-        )
-
 
 def arrival_batches(postings: DataFrame) -> list[DataFrame]:
     """The landing table in up to three batches by quarter of arrival, earliest first."""
@@ -88,7 +64,7 @@ def arrival_batches(postings: DataFrame) -> list[DataFrame]:
 def current_postings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing table in three batches by arrival quarter, then merge
     the first batch again (a rerun); returns the resulting table."""
-    table = CurrentPostingsTable(spark, job_folder(spark, "current_postings", fresh=True), Vocabulary.from_dataframe(tables.vocab_terms(spark, data_dir)), buckets=16)
+    table = CurrentPostingsTable(spark, job_folder(spark, "current_postings", fresh=True), Vocabulary.from_dataframe(tables.vocab_terms(spark, data_dir)))
     batches = arrival_batches(tables.postings(spark, data_dir))
     for batch in [*batches, *batches[:1]]:
         table.merge(batch)

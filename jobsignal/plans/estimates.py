@@ -23,5 +23,7 @@ def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_salary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    sample = approx.hash_sample(tables.postings(spark, data_dir).select("posting_id", "crawled_at", "benefits"))
+    """Exact copies of a posting are sampled one by one, told apart by where they lie in the landing files."""
+    rows = tables.postings(spark, data_dir, heavy=False).select("posting_id", "crawled_at", "benefits", "_metadata.file_name", "_metadata.row_index")
+    sample = tables.spread(approx.hash_sample(rows).select("benefits"))
     return approx.scaled_bucket_counts(sal.salary_buckets(sample, keep=()))

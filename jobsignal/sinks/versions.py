@@ -76,6 +76,11 @@ def newest_versions(spark: SparkSession, path: str) -> Iterator[str]:
             yield f"{path.rstrip('/')}/{folder.getName()}"
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    p, fs = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
     """Complete version folders under ``path``, oldest first."""
     return sorted(newest_versions(spark, path))

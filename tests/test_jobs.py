@@ -91,7 +91,7 @@ def _row(pid, day, benefits, ingested_day=None):
 
 
 def test_current_table_merge(spark, tmp_path, vocab):
-    table = CurrentPostingsTable(spark, str(tmp_path / "current"), vocab, buckets=4)
+    table = CurrentPostingsTable(spark, str(tmp_path / "current"), vocab)
     table.merge(_postings(spark, [_row(1, 10, "Lương 15 triệu"), _row(2, 10, "$1500"), _row(2, 10, "$1500")]))
     table.merge(_postings(spark, [_row(1, 20, "Lương 30 triệu")]))
     # A late, older version arrives after the newer one.

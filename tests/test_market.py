@@ -61,7 +61,7 @@ def test_volume_alert_counts_days_without_a_crawl(spark):
 
 
 def test_late_version_splits_a_run(spark, tmp_path):
-    history = PostingHistory(spark, str(tmp_path / "history"), buckets=2)
+    history = PostingHistory(spark, str(tmp_path / "history"))
     history.merge(landing(spark, [(1, at(1), at(1), "x"), (1, at(9), at(9), "x"), (2, at(1), at(1), None)]))
     late = landing(spark, [(1, at(5), at(20), "y")])
     for _ in range(2):
