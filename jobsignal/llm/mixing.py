@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from jobsignal.llm.common import column, free_name, id_key
 
-MAX_SOURCES = 5_000  # weights are a setting somebody states; more sources than this is a mistake
-
 
 def schedule(parts: dict) -> list:
     """One period: the source of each slot, for whole-number weight parts."""
@@ -60,10 +58,8 @@ def _key(source) -> str:
 
 
 def source_counts(docs: DataFrame, source_col: str = "source") -> dict:
-    rows = docs.groupBy(column(source_col).alias("s")).count().limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; map them to the groups that have weights")
-    return {r["s"]: r["count"] for r in rows}
+    """Rows of each source; one number per source is all that the schedule needs to know of the table."""
+    return {r["s"]: r["count"] for r in docs.groupBy(column(source_col).alias("s")).count().collect()}
 
 
 def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int = 64, id_col="doc_id",
@@ -103,11 +99,11 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_rows: int =
                         shuffled.alias("shuffled"))
     sizes = docs.select(source.alias("s"), bucket).groupBy("s", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("s").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("s", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    # The plan joins these narrow rows, not the documents, so it is never broadcast and a large source stays spread.
+    starts = sizes.select("s", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")).join(plan, "s")
     inside = Window.partitionBy("s", "bucket").orderBy("shuffled")
     numbered = keyed.withColumn("nth", F.row_number().over(inside) - 1)
-    # The plan has one row per source and one number per slot of the period.
-    joined = numbered.join(starts, ["s", "bucket"]).join(F.broadcast(plan), "s")
+    joined = numbered.join(starts, ["s", "bucket"])
     nth = F.col("start") + F.col("nth")
     block = F.floor(nth / F.lit(block_rows))
     size = F.size("slots")

@@ -2,9 +2,9 @@
 
 Four kinds are found by form: e-mail addresses, IP addresses, card numbers
 that pass their checksum, and international phone numbers. These matches are
-the seeds of a bootstrap. The words in front of a match form a lexical
-pattern; identifier-like strings that no form covers are further instances of
-the patterns they follow. Spark scores the graph of patterns and instances:
+the seeds of a bootstrap. The last word in front of a match and the last two
+each form a lexical pattern; identifier-like strings that no form covers are
+further instances of the patterns they follow. Spark scores the graph of patterns and instances:
 a pattern is as trustworthy as its instances, an instance as its patterns.
 Patterns that end with a high confidence then mark the unseen identifiers
 that follow them.
@@ -28,9 +28,12 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # a match can only start where a run of digits does
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Identifier-like: six or more characters without white space, digits among them.
-_IDENTIFIER = re.compile(r"(?<!\S)(?=\S{0,60}[0-9])[\w@+.:/-]{6,64}(?![\w@+:/-])")
-_BEFORE = re.compile(r"(\S{1,30})\s+(\S{1,30})\s*\Z")
+# Identifier-like: groups of digits with blanks between them, or a word that holds a digit or a mark that ordinary
+# words lack. Both take all they can reach and never fail after that, so the time grows with the text alone.
+_IDENTIFIER = re.compile(r"(?<!\S)(?:[+(]?[0-9]++\)?(?:[ -][0-9]++)++\S*+|\S*[0-9@_\[({]\S*+)")
+_TRAILING = ".,;:!?)'\""
+LEAST_CHARS = 6
+NAMED_CHARS = 64  # longer contexts and instances go by their digest
 
 ROUNDS = 3
 CONFIDENT = 0.7
@@ -71,21 +74,35 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def context(text: str, start: int) -> str | None:
-    """The two words in front of a place, lower-case and with digits as 0; None if there are fewer."""
-    found = _BEFORE.search(text, max(0, start - 64), start)
-    return re.sub("[0-9]+", "0", f"{found[1]} {found[2]}".lower()) if found else None
+def _name(text: str) -> str:
+    return text if len(text) <= NAMED_CHARS else hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
+
+
+def contexts(text: str, start: int) -> list[str]:
+    """The last word in front of a place and the last two, lower-case and with digits as 0; fewer at the start of a text."""
+    found, words = [], ""
+    for _ in range(2):
+        while start and text[start - 1].isspace():
+            start -= 1
+        end = start
+        while start and not text[start - 1].isspace():
+            start -= 1
+        if start < end:
+            words = f"{text[start:end]} {words}".strip()
+            found.append(_name(re.sub("[0-9]+", "0", words.lower())))
+    return found
 
 
 def unseen(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Identifier-like strings that touch no span."""
+    """Identifier-like strings that touch no span, without the punctuation after them."""
     taken = sorted((start, end) for _, start, end in spans)
     at = 0
     for m in _IDENTIFIER.finditer(text):
+        end = m.start() + len(m[0].rstrip(_TRAILING))
         while at < len(taken) and taken[at][1] <= m.start():
             at += 1
-        if at == len(taken) or taken[at][0] >= m.end():
-            yield m.start(), m.end()
+        if end - m.start() >= LEAST_CHARS and (at == len(taken) or taken[at][0] >= m.end()):
+            yield m.start(), end
 
 
 def instances(texts: DataFrame) -> DataFrame:
@@ -96,8 +113,7 @@ def instances(texts: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 spans = base_spans(text)
                 for kind, start, end in [*spans, *((None, *span) for span in unseen(text, spans))]:
-                    if before := context(text, start):
-                        rows.append((before, kind, text[start:end]))
+                    rows += [(before, kind, _name(text[start:end])) for before in contexts(text, start)]
             yield pd.DataFrame(rows, columns=["pattern", "kind", "instance"])
 
     return texts.mapInPandas(find, "pattern string, kind string, instance string")
@@ -147,7 +163,7 @@ def find_personal_data(docs: DataFrame, patterns: DataFrame | None = None, id_co
             for text in batch["text"]:
                 base = base_spans(text)
                 line = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base)
-                more = [{"pattern": before, "start": start, "end": end} for start, end in unseen(text, base) if (before := context(text, start))]
+                more = [{"pattern": before, "start": start, "end": end} for start, end in unseen(text, base) for before in contexts(text, start)]
                 kinds = [kind for kind, _, _ in base]
                 rows.append((*map(kinds.count, KINDS), hashlib.sha256(line.encode()).hexdigest(), line, more))
             found = pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "more"])
@@ -159,6 +175,7 @@ def find_personal_data(docs: DataFrame, patterns: DataFrame | None = None, id_co
                                              "spans string, more array<struct<pattern: string, start: long, end: long>>")
                      .withColumn("nth", F.monotonically_increasing_id()), "personal_data")
     added = (marked.select("nth", F.inline("more")).join(patterns, "pattern")
+             .groupBy("nth", "start", "end").agg(F.max_by("of", F.length("pattern")).alias("of"))  # the longer context knows better
              .groupBy("nth").agg(F.collect_list(F.concat_ws(":", "of", "start", "end")).alias("added")))
     order = F.array(*map(F.lit, KINDS))
 

@@ -39,8 +39,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document in a mix that weighs sources by the square root of their size."""
-    return mixing.mix_sources(read_source(spark, data_dir, "documents").select("doc_id", "source"))
+    """Every document, whole, with its place in a mix that weighs sources by the square root of their size."""
+    return mixing.mix_sources(read_source(spark, data_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import hashlib
 import os
 import re
+import time
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -124,6 +126,22 @@ def test_mixing_stays_within_a_block_of_the_weights(spark, docs, none):
         mixing.mix_sources(docs, weights={"a": 1})
 
 
+def test_mixing_keeps_whole_rows_of_any_number_of_sources(spark):
+    """Each source's rows follow the schedule written out row by row."""
+    rows = [(i, f"text {i}", f"s{i % 6_000}" if i % 2 else "hot") for i in range(20_000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_rows=2)
+    got = mixed.orderBy("mix_slot", "mix_place").collect()
+    assert sorted((r.doc_id, r.text, r.source) for r in got) == rows
+    sizes = Counter(source for _, _, source in rows)
+    left, order, slots = dict(sizes), [], mixing.schedule(mixing.tempered_parts(sizes))
+    while any(left.values()):
+        for source in slots:
+            take = min(2, left[source])
+            order += [source] * take
+            left[source] -= take
+    assert [r.source for r in got] == order
+
+
 def test_packing(docs, none):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -302,6 +320,26 @@ def test_personal_data_by_context(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_personal_data_contexts_of_one_word_and_identifiers_of_any_shape(spark):
+    """Made-up identifiers behind a label, with a new word before it each time."""
+    rows = [(i, f"{w} Email: user{i}@example.com and {w} Phone: +1 555 000 {1000 + i} end") for i, w in enumerate(WORDS[i % len(WORDS)] + "x" * i for i in range(40))]
+    odd = ["jane[at]example", "x" * 200 + "9", "555 123 4567", "(555) 123-4567"]
+    rows += [(100 + i, f"{'y' * 90} {'Phone' if i > 1 else 'Email'}: {what}, as agreed and/or well-known text") for i, what in enumerate(odd)]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, what in enumerate(odd):
+        kind = "phone" if i > 1 else "email"
+        assert got[100 + i] == f"{kind}:98:{98 + len(what)}"
+
+
+def test_time_to_find_identifiers_grows_with_the_text():
+    """Made-up texts that make a careless search start over at every place; quadratic time would take minutes."""
+    begun = time.perf_counter()
+    for text in ("a" * 200_000, "1 " * 100_000 + "x", "(" * 200_000, "a+" * 100_000, " " * 200_000 + "1"):
+        spans = list(personal_data.unseen(text, []))
+        assert all(len(personal_data.contexts(text, start)) <= 2 for start, _ in spans)
+    assert time.perf_counter() - begun < 20
+
+
 def test_personal_data_phrases_are_learnt_in_a_large_corpus_too(spark):
     """Made-up addresses: a phrase with six of them, among 15,000 after another one."""
     rows = [(i, " ".join(f"reach us: u{i}x{j}@example.com" for j in range(100))) for i in range(150)]
