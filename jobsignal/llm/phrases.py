@@ -35,7 +35,7 @@ from jobsignal.llm.common import column, text_or_empty, written
 
 BREAKS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"  # what ends a piece of text, and what stands between the words of one
 TABLE_BITS = 27  # logarithm of the number of bits in the table of proposed phrases: 16 MB
-CHUNK = 12_000_000  # bytes of text that a task counts at a time
+CHUNK = 4_000_000  # bytes of text that a task counts at a time; it takes up to 40 times as much memory
 
 SHIFTS = 1, 33  # where the two bits that stand for a phrase in the table are taken from its hash
 EVEN = np.uint64(2 ** 64 - 2)  # hashes of phrases are even

@@ -1,13 +1,17 @@
 """Phrase mining against a direct count of all phrases."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from jobsignal.llm import phrases, queries
 
+ROOT = Path(__file__).parents[2]
 SCHEMA = "text string, lang string, phrase string, `n` int"  # the last two clash with columns of the result
 
 
@@ -57,6 +61,26 @@ def test_small_chunks_and_a_full_table_give_the_same(spark, rows, monkeypatch):
     assert sorted(map(tuple, got)) == direct(rows, 3, 5, 40)
 
 
+def test_memory_of_a_task_stays_small():
+    """20 MB of made-up words, nearly all phrases different, in a process of its own."""
+    count = """
+import random, resource
+import pyarrow as pa
+from jobsignal.llm import phrases
+rng = random.Random(3)
+texts = [" ".join(str(rng.randrange(30_000)) for _ in range(3_500)).encode() for _ in range(1_000)]
+batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], names=["lang", "text"])
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+words = sum(n.sum() for chunk in phrases._chunks(iter([batch])) for n, *_ in chunk.phrases(1, None))
+for chunk in phrases._chunks(iter([batch])):
+    for _ in chunk.phrases(3, None):
+        pass
+print(words, (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+    words, megabytes = map(int, subprocess.run([sys.executable, "-c", count], capture_output=True, text=True, check=True, cwd=ROOT).stdout.split())
+    assert words == 3_500_000 and megabytes < 250
+
+
 def test_no_rows_and_scores_beyond_64_bits(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     whole = "cast({} as decimal(15,0))".format(10 ** 13)
