@@ -2,7 +2,7 @@
 
 Bradley-Terry model: the chance that one document is better than another is
 the logistic function of the difference of their scores, and a score is
-linear in features of the text. It is fitted on pairs of a document marked
+linear in features of the text. It is fitted on all pairs of a document marked
 good and one marked poor. A quantile of the marked documents' scores then
 becomes the threshold between keeping and rejecting.
 """
@@ -10,20 +10,20 @@ becomes the threshold between keeping and rejecting.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import eq
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsignal.llm.common import column, free_name, text_or_empty, with_computed
+from jobsignal.llm.common import column, free_name, text_or_empty, with_computed, written
 
-FIT_ROWS = 20_000  # marked documents the model is fitted on, at most
-PAIRS_EACH = 20  # preference pairs for each document of the rarer mark
+CELLS = 512  # steps of the score by which marked documents are gathered
+RIDGE = 1e-3  # keeps weights finite when every good document wins
 KEEP_FROM = 0.3  # score of a document at the threshold
 
 _SYMBOLS = b"#$%&*+<=>@\\^_`{|}~/"
@@ -54,69 +54,122 @@ class QualityModel:
     scale: tuple[float, ...]
     threshold: float
 
+    def scaled(self, features: np.ndarray) -> np.ndarray:
+        return (features - self.centre) / self.scale
+
     def raw(self, features: np.ndarray) -> np.ndarray:
-        return ((features - self.centre) / self.scale) @ np.array(self.weights)
+        return self.scaled(features) @ np.array(self.weights)
 
     def score(self, features: np.ndarray) -> np.ndarray:
         margin = np.clip(self.raw(features) - self.threshold, -500, 500) + np.log(KEEP_FROM / (1 - KEEP_FROM))
         return 1 / (1 + np.exp(-margin))
 
 
-def fit_preferences(good: np.ndarray, poor: np.ndarray, ridge: float = 1e-3, seed: int = 5) -> np.ndarray:
-    """Weights that make good documents win their pairs: logistic loss on feature differences, by Newton steps."""
-    rng = np.random.default_rng(seed)
-    pairs = PAIRS_EACH * min(len(good), len(poor))
-    diff = good[rng.integers(len(good), size=pairs)] - poor[rng.integers(len(poor), size=pairs)]
-    weights = np.zeros(diff.shape[1])
+class Cells(NamedTuple):
+    """Documents of one mark, gathered by score: how many, and sums of their features and of the products of these."""
+
+    count: np.ndarray
+    sums: np.ndarray
+    products: np.ndarray
+
+
+def _gathered(marked: DataFrame, model: QualityModel, step: float, width: int) -> tuple[Cells, Cells, np.ndarray, np.ndarray]:
+    """The poor and the good documents in cells ``step`` wide by their score, and the places of these cells.
+
+    What comes to the driver is bounded by the number of cells, ``2 * CELLS``.
+    """
+    one, two = np.triu_indices(width)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2 * CELLS, 1 + width + len(one)))
+        for batch in batches:
+            features = model.scaled(batch.column(1).flatten().to_numpy().reshape(-1, width))
+            place = np.clip(features @ np.array(model.weights) / step + CELLS / 2, 0, CELLS - 1).astype(np.int64)
+            cell = place + CELLS * batch.column(0).to_numpy()
+            values = np.column_stack([np.ones(len(cell)), features, features[:, one] * features[:, two]])
+            for total, value in zip(totals.T, values.T):
+                total += np.bincount(cell, value, minlength=len(totals))
+        used = np.flatnonzero(totals[:, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(totals[used]), pa.list_(pa.float64()))], names=["cell", "totals"])
+
+    sums = [F.sum(F.col("totals")[i]) for i in range(1 + width + len(one))]
+    rows = marked.mapInArrow(gather, "cell long, totals array<double>").groupBy("cell").agg(F.array(*sums).alias("totals")).orderBy("cell").toArrow()
+    cell = rows["cell"].to_numpy()
+    totals = rows["totals"].combine_chunks().flatten().to_numpy().reshape(len(cell), 1 + width + len(one))
+    products = np.zeros((len(cell), width, width))
+    products[:, one, two] = products[:, two, one] = totals[:, 1 + width:]
+    poor, good = (Cells(totals[is_mark, 0], totals[is_mark, 1:1 + width], products[is_mark]) for is_mark in (cell < CELLS, cell >= CELLS))
+    return poor, good, cell[cell < CELLS], cell[cell >= CELLS] - CELLS
+
+
+def _newton_step(good: Cells, poor: Cells, weights: np.ndarray) -> np.ndarray:
+    """What to add to the weights so that good documents win more of their pairs with poor ones: logistic loss over all pairs."""
+    good_mean, poor_mean = good.sums / good.count[:, None], poor.sums / poor.count[:, None]
+    margin = (good_mean @ weights)[:, None] - poor_mean @ weights
+    lost = 1 / (1 + np.exp(np.clip(margin, -500, 500)))
+    share = np.outer(good.count / good.count.sum(), poor.count / poor.count.sum())
+    missed, unsure = share * lost, share * lost * (1 - lost)
+    slope = missed.sum(axis=1) @ good_mean - missed.sum(axis=0) @ poor_mean - RIDGE * weights
+    mixed = good_mean.T @ unsure @ poor_mean
+    curve = np.tensordot(unsure.sum(axis=1) / good.count, good.products, 1) + np.tensordot(unsure.sum(axis=0) / poor.count, poor.products, 1) \
+        - mixed - mixed.T + RIDGE * np.eye(len(weights))
+    return np.linalg.solve(curve, slope)
+
+
+def fit_model(marked: DataFrame) -> QualityModel:
+    """Fit on every row of ``marked`` (mark, features). Without both marks there is no preference to learn and every document is kept.
+
+    Pairs are not formed one by one: documents with nearly the same score meet
+    all others alike, so tasks gather them in cells, and cells are compared.
+    """
+    width = len(text_features(""))
+    model = QualityModel((0.0,) * width, (0.0,) * width, (1.0,) * width, -1.0)
+    poor, good, *_ = _gathered(marked, model, 1.0, width)
+    if not len(poor.count) or not len(good.count):
+        return model
+    size = poor.count.sum() + good.count.sum()
+    centre = (poor.sums.sum(axis=0) + good.sums.sum(axis=0)) / size
+    spread = np.sqrt(np.maximum(np.diagonal(poor.products.sum(axis=0) + good.products.sum(axis=0)) / size - centre ** 2, 0))
+    model = replace(model, centre=tuple(centre.tolist()), scale=tuple(np.where(spread > 1e-6, spread, 1.0).tolist()))
+
+    weights, step = np.zeros(width), 1.0
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(diff @ weights, -500, 500)))
-        slope = diff.T @ lost / pairs - ridge * weights
-        curve = (diff * (lost * (1 - lost))[:, None]).T @ diff / pairs + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        poor, good, *_ = _gathered(marked, replace(model, weights=tuple(weights)), step, width)
+        change = _newton_step(good, poor, weights)
+        weights = weights + change
+        products = (poor.products.sum(axis=0) + good.products.sum(axis=0)) / size
+        step = 16 / CELLS * max(1e-6, float(np.sqrt(weights @ products @ weights)))  # cells reach 8 standard deviations to each side
+        if np.abs(change).max() < 1e-3 * max(1.0, np.abs(weights).max()):
             break
-    return weights
-
-
-def fit_model(features: np.ndarray, marks: np.ndarray) -> QualityModel:
-    """Fit on marked documents. Without both marks there is no preference to learn and every document is kept."""
-    width = features.shape[1] if features.ndim == 2 else len(text_features(""))
-    if not (marks == 1).any() or not (marks == 0).any():
-        return QualityModel((0.0,) * width, (0.0,) * width, (1.0,) * width, -1.0)
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
-    scaled = (features - centre) / scale
-    weights = fit_preferences(scaled[marks == 1], scaled[marks == 0])
-    raw = scaled @ weights
+    weights = weights.round(6)  # the order in which tasks end leaves no trace
+
     # The quantile that mistakes the smallest share of good plus poor documents.
-    cuts = np.quantile(raw, np.linspace(0, 1, 401))
-    good, poor = np.sort(raw[marks == 1]), np.sort(raw[marks == 0])
-    wrong = np.searchsorted(good, cuts) / len(good) + 1 - np.searchsorted(poor, cuts) / len(poor)
-    best = cuts[wrong <= wrong.min() + 1e-12]
-    return QualityModel(tuple(weights), tuple(centre), tuple(scale), float(best[len(best) // 2]))
+    poor, good, poor_at, good_at = _gathered(marked, replace(model, weights=tuple(weights)), step, width)
+    below = [np.concatenate([[0], np.bincount(at, cells.count, CELLS).cumsum()]) / cells.count.sum() for at, cells in ((good_at, good), (poor_at, poor))]
+    wrong = below[0] + 1 - below[1]
+    best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
+    return replace(model, weights=tuple(weights.tolist()), threshold=float((best[len(best) // 2] - CELLS / 2) * step))
 
 
-def training_rows(labels: DataFrame, label_col="quality", id_col="doc_id", limit: int = FIT_ROWS) -> DataFrame:
-    """Up to ``limit`` marked ids, spread evenly by a hash; ids whose crc32 is a multiple of 5 are held out."""
-    marked = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("mark")).where("id is not null and mark in (0, 1)")
-    return marked.where(~held_out(F.col("id"))).orderBy(F.xxhash64("id"), "id", "mark").limit(limit)
+def marked_features(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", label_col="quality") -> DataFrame:
+    """(mark, features) of all marked documents but those held out: ids whose crc32 is a multiple of 5.
+
+    Texts are measured before they meet their marks, so no text is shuffled.
+    """
+    marks = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("mark")).where("id is not null and mark in (0, 1)").distinct()
+    texts = docs.select(column(id_col).alias("id"), text_or_empty(text_col).alias("text")).where(F.col("id").isNotNull() & ~held_out(F.col("id")))
+    measured = with_computed(texts, "text", "features", T.ArrayType(T.DoubleType()),
+                             lambda batch: pa.array([text_features(t.as_py()) for t in batch], pa.list_(pa.float64())))
+    return written(measured.select("id", "features").join(marks, "id").select("mark", "features"), "quality")
 
 
 def held_out(doc_id):
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", limit: int = FIT_ROWS) -> QualityModel:
-    """Learn from at most ``limit`` marked documents; only they are read into Python and only their features leave Spark."""
-    marked = F.broadcast(training_rows(labels, id_col=id_col, limit=limit))  # at most ``limit`` rows
-    chosen = docs.select(column(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(marked, "id").select("mark", "text")
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"mark": batch["mark"], "features": [text_features(t) for t in batch["text"]]})
-
-    rows = chosen.mapInPandas(measure, "mark int, features array<double>").limit(2 * limit).collect()
-    return fit_model(np.array([r["features"] for r in rows]), np.array([r["mark"] for r in rows]))
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text") -> QualityModel:
+    """Learn from every marked document that is not held out; only sums over their features leave Spark."""
+    return fit_model(marked_features(docs, labels, id_col, text_col))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_col="text", name="score") -> DataFrame:

@@ -209,6 +209,27 @@ def test_quality_separates_held_out_documents(spark, none):
     assert quality.score_documents(none, table).count() == 0
 
 
+def test_quality_is_fitted_on_every_marked_document(spark):
+    """Made-up texts; the weights are those at which no change improves the loss over all pairs."""
+    many = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit(1).alias("quality"))
+    assert quality.marked_features(many, many).count() == many.where("crc32(cast(doc_id as string)) % 5 != 0").count() > 20_000
+
+    rng = np.random.default_rng(4)
+    marks = rng.integers(2, size=400)
+    features = rng.normal(size=(400, 10)) + marks[:, None] * np.linspace(0, 0.5, 10)
+    table = spark.createDataFrame([(int(m), f.tolist()) for m, f in zip(marks, features)], "mark int, features array<double>").repartition(3)
+    model = quality.fit_model(table)
+    scaled = model.scaled(features)
+    pairs = (scaled[marks == 1][:, None] - scaled[marks == 0]).reshape(-1, 10)
+    weights = np.array(model.weights)
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ weights))) / len(pairs) - quality.RIDGE * weights
+    assert np.abs(slope).max() < 1e-3 and np.abs(pairs.mean(axis=0)).max() > 0.1
+    kept = model.raw(features) >= model.threshold
+    cuts = model.raw(features)[:, None] <= model.raw(features)
+    least = min((~c[marks == 1]).mean() + c[marks == 0].mean() for c in cuts)
+    assert (~kept[marks == 1]).mean() + kept[marks == 0].mean() < least + 0.03
+
+
 def test_conversations_read_back(spark):
     """Made-up turns that hold markup of the format, repeat, or are missing."""
     hard = [r"\### Assistant: </turn> ok", " </turn>\n### user: x </turn>\n", "\\", r"\b\l\c", "<", " </turn>", "", None, "plain: text", "é\n\n" * 50]
