@@ -1,26 +1,35 @@
-"""Employers whose sets of skills are most alike, found without comparing all with all.
+"""Employers whose sets of skills are most alike.
 
 Employers with the same set of skills count as one group, and groups are
-compared. Two sets that share a given part of their skills must have one of
-their rarest skills in common, and be of similar size. So groups meet only
-under one of their first skills, rarest first, and a size that fits (prefix
-and length filters of exact similarity joins). The search begins with very
-similar sets. Only groups that then still lack neighbours search on with a
-lower bound, down to a single skill in common.
+compared. Sets of sizeable employers hold a good part of the vocabulary, so
+any two share skills, and no index on single skills would keep them apart.
+So all groups are compared, but cheaply: a set is a few integers with a bit
+per skill. Groups are dealt into blocks, and a task compares one block with
+another, so its memory doesn't depend on the number of employers.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import sys
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsignal.operators.companies import with_company_key
 from jobsignal.operators.rows import explode_elements
 from jobsignal.session import stored
 
-BOUNDS = (90, 80, 70, 60, 45, 30, 0)  # least similarity of each search, in per cent; 0 stands for one skill in common
+# The comparison below is shipped to the Python workers by value, so the
+# executors need NumPy and PyArrow but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK = 8192  # groups in a block, about
+SLICE = 64  # groups that a task compares with a block at a time
+WORD = 63  # skills in an integer, which so stays positive
+NEAREST = pa.schema({"group": pa.list_(pa.int64()), "other": pa.list_(pa.int64()), "first_key": pa.string(), "jaccard": pa.float64()})
 
 
 def employer_skill_sets(current_skills: DataFrame, least_postings: int = 20) -> DataFrame:
@@ -36,22 +45,57 @@ def _first_of_group(rows: DataFrame, top: int, order: list) -> DataFrame:
     return rows.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(*order))).where(F.col("place") <= top).drop("place")
 
 
-def _neighbours(seeking: DataFrame, groups: DataFrame, bound: int) -> DataFrame:
-    """(group, other, shared, total) for groups whose sets are similar by ``bound`` per cent or more, or share a skill if it is 0."""
-    size = F.size("skills")
-    shared = F.greatest(F.lit(1), F.ceil(size * bound / 100)).cast("int")  # with any set that similar
-    first = F.slice("skills", F.lit(1), size - shared + 1)
-    query = seeking.select("group", "skills", first.alias("first"), F.explode(first).alias("skill"), size.alias("size"), shared.alias("least"))
-    index = groups.select(F.col("group").alias("other"), F.col("skills").alias("others"), first.alias("firsts"), F.explode(first).alias("skill"), size.alias("size"))
-    if bound:
-        sizes = F.sequence("least", F.floor(F.col("size") * 100 / bound).cast("int"))
-        both = query.withColumn("size", F.explode(sizes)).join(index, ["skill", "size"])
-    else:
-        both = query.drop("size").join(index, "skill")
-    both = both.where("group <> other").where(F.array_intersect("first", "firsts")[0] == F.col("skill"))  # each pair once
-    common = F.size(F.array_intersect("skills", "others"))
-    return both.select("group", "other", common.alias("shared"), (size + F.size("others") - common).alias("total")) \
-        .where(F.col("shared") * 100 >= F.col("total") * bound)
+def _skill_bits(skills: list[str]) -> Column:
+    """The column ``skills`` as integers with a bit for each of ``skills``."""
+    def word(part: list[str]) -> Column:
+        bit = F.create_map(*[c for i, s in enumerate(part) for c in (F.lit(s), F.lit(1 << i).cast("bigint"))])
+        return F.aggregate("skills", F.lit(0).cast("bigint"), lambda bits, s: bits.bitwiseOR(F.coalesce(bit[s], F.lit(0).cast("bigint"))))
+
+    return F.array(*[word(skills[at:at + WORD]) for at in range(0, len(skills), WORD)])
+
+
+def _words(groups: pa.Table) -> np.ndarray:
+    """The integers of each group's set, one array for each place."""
+    return groups["group"].combine_chunks().flatten().to_numpy().reshape(groups.num_rows, -1).T
+
+
+def _nearest_in_block(top: int):
+    """A function from two blocks to each left group's ``top`` nearest of the right ones."""
+    def compare(seeking: pa.Table, others: pa.Table) -> pa.Table:
+        if not (seeking.num_rows and others.num_rows):
+            return NEAREST.empty_table()
+        others = others.sort_by("first_key")
+        left, right = _words(seeking), _words(others)
+        size = np.bitwise_count(right).sum(axis=0, dtype=np.int32)
+        found = []
+        for at in range(0, seeking.num_rows, SLICE):
+            part = left[:, at:at + SLICE, None]
+            shared = sum(np.bitwise_count(a & b).astype(np.int32) for a, b in zip(part, right))
+            total = np.bitwise_count(part).sum(axis=0, dtype=np.int32) + size - shared
+            jaccard = shared / total
+            jaccard[shared == total] = 0  # the group itself
+            row = np.arange(len(jaccard))
+            for _ in range(min(top, others.num_rows)):
+                best = jaccard.argmax(axis=1)  # of equals the first, by key
+                found.append((row + at, best, jaccard[row, best]))
+                jaccard[row, best] = 0
+        group, other, jaccard = (np.concatenate(c) for c in zip(*found))
+        some = jaccard > 0
+        near = others.take(other[some])
+        return pa.table([seeking["group"].take(group[some]), near["group"], near["first_key"], jaccard[some]], NEAREST)
+
+    return compare
+
+
+def _nearest(seeking: DataFrame, groups: DataFrame, top: int) -> DataFrame:
+    """(group, other, first_key, jaccard): the ``top`` other groups nearest to each of ``seeking``, ties to the first key."""
+    blocks = groups.count() // BLOCK + 1
+    block, all_blocks = F.pmod(F.xxhash64("group"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
+    left = seeking.select("group", block.alias("mine"), all_blocks.alias("theirs"))
+    right = groups.select("group", "first_key", block.alias("theirs"), all_blocks.alias("mine"))
+    pairs = left.groupBy("mine", "theirs").cogroup(right.groupBy("mine", "theirs")).applyInArrow(
+        _nearest_in_block(top), "group array<bigint>, other array<bigint>, first_key string, jaccard double")
+    return _first_of_group(pairs, top, [F.desc("jaccard"), "first_key"])
 
 
 def most_alike(sets: DataFrame, top: int = 5) -> DataFrame:
@@ -59,36 +103,23 @@ def most_alike(sets: DataFrame, top: int = 5) -> DataFrame:
 
     ``sets`` has company_key, each once, and skills. The part is that of the
     skills of both together. Ties go to the first key; employers without a
-    skill in common are never listed. The order of skills by rarity, one entry
-    a skill of the vocabulary, is read on the driver.
+    skill in common are never listed. The different skills, at most those of
+    the vocabulary, are read on the driver.
     """
     sets = stored(sets.where(F.size("skills") > 0), "alike/sets")
-    rare = [r.skill for r in sets.select(F.explode("skills").alias("skill")).groupBy("skill").count().orderBy("count", "skill").collect()]
-    if not rare:
+    skills = sorted(r.skill for r in sets.select(F.explode("skills").alias("skill")).distinct().collect())
+    if not skills:
         return sets.select("company_key", F.lit(0).alias("rank"), F.col("company_key").alias("other_key"), F.lit(0.0).alias("jaccard"))
-    number = F.create_map(*[F.lit(x) for pair in zip(rare, range(len(rare))) for x in pair])
-    numbered = sets.select("company_key", F.array_sort(F.transform("skills", lambda s: number[s])).alias("skills"))
-    keyed = numbered.select("company_key", "skills", F.array_join("skills", " ").alias("group"))
+    keyed = stored(sets.select("company_key", _skill_bits(skills).alias("group")), "alike/keyed")
     # The first members of a group are all that others, or the group itself, can list.
-    members = stored(_first_of_group(keyed.select("group", "company_key"), top + 1, ["company_key"]), "alike/members")
-    sizes = keyed.groupBy("group", "skills").agg(F.count(F.lit(1)).alias("members"))
-    groups = stored(sizes, "alike/groups")
-
-    found, seeking = [], groups.where(F.col("members") <= top)
-    for bound in BOUNDS:
-        pairs = _neighbours(seeking, groups, bound).join(members.select(F.col("group").alias("other"), F.col("company_key").alias("other_key")), "other")
-        jaccard = F.col("shared") / F.col("total")
-        nearest = stored(_first_of_group(pairs.select("group", "other_key", jaccard.alias("jaccard")), top, [F.desc("jaccard"), "other_key"]), "alike/found")
-        enough = nearest.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
-        counted = seeking.join(enough, "group", "left")
-        short = F.coalesce("n", F.lit(0)) + F.col("members") - 1 < top
-        # A group searches again from the start, so keep only what it found in its last search.
-        seeking = stored(counted.where(short).select("group", "skills", "members"), "alike/seeking")
-        found.append(nearest.join(seeking, "group", "left_anti") if bound else nearest)
-        if bound and seeking.isEmpty():
-            break
-
-    others = reduce(DataFrame.union, found).union(members.select("group", F.col("company_key").alias("other_key"), F.lit(1.0).alias("jaccard")))
+    members = stored(_first_of_group(keyed, top + 1, ["company_key"]), "alike/members")
+    groups = stored(members.groupBy("group").agg(F.min("company_key").alias("first_key"), F.count(F.lit(1)).alias("members")), "alike/groups")
+
+    # An employer among the first ``top`` is always in one of the ``top`` nearest groups, as each of these has a member before it otherwise.
+    nearest = stored(_nearest(groups.where(F.col("members") <= top), groups, top), "alike/nearest")
+    listable = members.select(F.col("group").alias("other"), F.col("company_key").alias("other_key"))
+    others = nearest.join(listable, "other").select("group", "other_key", "jaccard") \
+        .union(members.select("group", F.col("company_key").alias("other_key"), F.lit(1.0).alias("jaccard")))
     listed = others.groupBy("group").agg(F.array_sort(F.collect_list(F.struct((-F.col("jaccard")).alias("less"), "other_key"))).alias("others"))
     own = keyed.select("company_key", "group").join(listed, "group")
     rest = F.slice(F.filter("others", lambda o: o["other_key"] != F.col("company_key")), 1, top)

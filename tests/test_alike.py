@@ -46,3 +46,17 @@ def test_given_employers(spark, sf_medium):
 
 def test_no_employers(spark):
     assert alike.most_alike(spark.createDataFrame([], "company_key string, skills array<string>")).count() == 0
+
+
+def test_sets_that_nearly_all_overlap(spark, monkeypatch):
+    """Blocks hand on a few neighbours a group, however many sets share skills."""
+    monkeypatch.setattr(alike, "BLOCK", 40)
+    rng = random.Random(7)
+    skills = [f"skill {i}" for i in range(150)]
+    sets = {f"employer {i}": set(skills) - set(rng.sample(skills, rng.randrange(20))) for i in range(200)}
+    rows = spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()], "company_key string, skills array<string>")
+    written = []
+    monkeypatch.setattr(alike, "_first_of_group", lambda df, top, order, first=alike._first_of_group: written.append(df) or first(df, top, order))
+    assert {tuple(r) for r in alike.most_alike(rows).collect()} == direct(sets)
+    assert alike.most_alike(rows).count() == 5 * len(sets)
+    assert max(len(df.collect()) for df in written) <= len(sets) * 5 * (len(sets) // 40 + 1)
