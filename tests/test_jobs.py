@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsignal.operators.demand import category_counts_from
 from jobsignal.operators.vocabulary import Vocabulary
+from jobsignal.plans import current_table
 from jobsignal.plans.current_table import CurrentPostingsTable
 from jobsignal.plans.incremental import IncrementalIngest
 from jobsignal.plans.insight_job import read_outputs, run_posting_insight_job
@@ -106,6 +107,22 @@ def test_current_table_merge(spark, tmp_path, vocab):
     assert got[1].frameworks == ["Docker", "Git"] and got[1].languages == ["Python"]
 
 
+def test_current_table_extracts_only_what_becomes_latest(spark, tmp_path, vocab, monkeypatch):
+    extracted = []
+
+    def counted(df, *args, real=current_table.extract_postings):
+        extracted.append(sorted((r.posting_id, r.crawled_at.day) for r in df.select("posting_id", "crawled_at").collect()))
+        return real(df, *args)
+
+    monkeypatch.setattr(current_table, "extract_postings", counted)
+    table = CurrentPostingsTable(spark, str(tmp_path / "current"), vocab)
+    first = _postings(spark, [_row(1, 10, "Lương 15 triệu"), _row(1, 12, "Lương 20 triệu"), _row(2, 10, "$1500")])
+    for batch in (first, first, _postings(spark, [_row(1, 5, "Lương 50 triệu", ingested_day=25), _row(2, 11, "$500")])):
+        table.merge(batch)
+    assert extracted == [[(1, 12), (2, 10)], [], [(2, 11)]]
+    assert sorted((r.posting_id, r.crawled_at.day, r.salary_buckets, r.versions) for r in table.read().collect()) == [(1, 12, [20], 3), (2, 11, [10], 2)]
+
+
 def _landing(spark, folder, rows):
     _postings(spark, rows).coalesce(1).write.mode("append").parquet(folder)
 
